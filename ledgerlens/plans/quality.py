@@ -91,3 +91,48 @@ def run_monthly_interchange_mart(spark, folder):
         "issuer_id", "month_start", "transaction_count", "total_volume_usd", "total_interchange_usd",
         "avg_interchange_rate", "qualification_rate", "downgrade_rate", "compliance_case_count")
 
+
+
+# Reference SQL (DuckDB, tables registered as views under their names)
+
+AMOUNT_HISTOGRAM_SQL = """
+WITH v AS (SELECT amount_usd::DOUBLE AS x FROM card_transactions WHERE amount_usd IS NOT NULL),
+b AS (SELECT min(x) AS lo, max(x) AS hi FROM v),
+c AS (SELECT CASE WHEN hi = lo THEN 1 ELSE least(floor((x - lo) / ((hi - lo) / 30)) + 1, 30) END::INTEGER AS bin,
+             count(*) AS n FROM v, b GROUP BY 1)
+SELECT s.bin::INTEGER AS bin, lo + (s.bin - 1) * (hi - lo) / 30 AS bin_low, lo + s.bin * (hi - lo) / 30 AS bin_high,
+       coalesce(c.n, 0) AS count
+FROM range(1, 31) s(bin) CROSS JOIN b LEFT JOIN c ON c.bin = s.bin
+"""
+
+CARD_ENTRY_CROSSTAB_SQL = """
+SELECT a.card_type, b.entry_mode, count(t.card_type) AS count
+FROM (SELECT DISTINCT card_type FROM card_transactions) a CROSS JOIN (SELECT DISTINCT entry_mode FROM card_transactions) b
+LEFT JOIN card_transactions t ON t.card_type = a.card_type AND t.entry_mode = b.entry_mode
+GROUP BY 1, 2
+"""
+
+MONTHLY_FEE_PIVOT_SQL = """
+SELECT date_trunc('month', transaction_date)::DATE AS month,
+       sum(interchange_amount_usd) FILTER (WHERE card_type = 'consumer_credit') AS consumer_credit,
+       sum(interchange_amount_usd) FILTER (WHERE card_type = 'consumer_debit') AS consumer_debit,
+       sum(interchange_amount_usd) FILTER (WHERE card_type = 'commercial_credit') AS commercial_credit,
+       sum(interchange_amount_usd) FILTER (WHERE card_type = 'commercial_debit') AS commercial_debit,
+       sum(interchange_amount_usd) FILTER (WHERE card_type = 'prepaid') AS prepaid
+FROM card_transactions GROUP BY 1
+"""
+
+KPI_UNPIVOT_SQL = "WITH " + contact.KPIS_CTE + """
+SELECT account_id, week_start, 'avg_handle_time_sec' AS metric, avg_handle_time_sec::DOUBLE AS value FROM kpis
+UNION ALL SELECT account_id, week_start, 'csat_avg', csat_avg::DOUBLE FROM kpis
+UNION ALL SELECT account_id, week_start, 'first_call_resolution_rate', first_call_resolution_rate::DOUBLE FROM kpis
+UNION ALL SELECT account_id, week_start, 'call_volume', call_volume::DOUBLE FROM kpis
+"""
+
+
+REFERENCE_INTEGRITY_CHECK_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}.{ck}' AS child, '{p}.{pk}' AS parent, count({ck}) AS child_rows,
+           count({ck}) FILTER (WHERE {ck} NOT IN (SELECT {pk} FROM {p} WHERE {pk} IS NOT NULL)) AS orphan_rows,
+           count(DISTINCT {ck}) FILTER (WHERE {ck} NOT IN (SELECT {pk} FROM {p} WHERE {pk} IS NOT NULL))
+             AS orphan_keys
+       FROM {c}""" for c, ck, p, pk in RELATIONSHIPS)
