@@ -386,3 +386,114 @@ def run_adoption_model_tests(spark, folder):
 def run_cohort_retention(spark, folder):
     a, _e, t = _raw(spark, folder)
     return cohort_retention(stage_accounts(a), stage_transactions(t))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names)
+# --------------------------------------------------------------------------
+
+STAGE_BANK_ACCOUNTS_SQL = """
+SELECT account_id, business_id, lower(trim(account_type, ' ')) AS account_type,
+       lower(trim(partner_bank, ' ')) AS partner_bank, lower(trim(industry_segment, ' ')) AS industry_segment,
+       lower(trim(account_status, ' ')) AS account_status, opened_at, closed_at, first_deposit_at,
+       date_diff('day', opened_at::DATE, coalesce(first_deposit_at::DATE, DATE '2024-06-30'))::INTEGER
+         AS days_to_first_deposit,
+       coalesce(account_status = 'active', false) AS is_active, synced_at
+FROM bank_accounts WHERE account_id IS NOT NULL
+"""
+
+STAGE_ENROLLMENTS_SQL = """
+SELECT enrollment_id, account_id, lower(trim(product_slug, ' ')) AS product_slug,
+       lower(trim(enrollment_status, ' ')) AS enrollment_status, enrolled_at, cancelled_at,
+       coalesce(enrollment_status = 'active', false) AS is_currently_enrolled, synced_at
+FROM product_enrollments WHERE account_id IS NOT NULL AND product_slug IS NOT NULL
+"""
+
+STAGE_BANK_TRANSACTIONS_SQL = """
+SELECT transaction_id, account_id, lower(trim(transaction_type, ' ')) AS transaction_type,
+       lower(trim(product_slug, ' ')) AS product_slug, lower(trim(status, ' ')) AS status, amount_usd, transacted_at,
+       transacted_at::DATE AS transacted_date, status = 'completed' AS is_completed, synced_at
+FROM bank_transactions WHERE transaction_id IS NOT NULL AND status IS NOT NULL AND status <> 'failed'
+"""
+
+ACTIVITY_CTE = """
+st AS (""" + STAGE_BANK_TRANSACTIONS_SQL + """),
+se AS (""" + STAGE_ENROLLMENTS_SQL + """),
+use AS (SELECT account_id, product_slug, min(transacted_at) AS first_transaction_at,
+               max(transacted_at) AS last_transaction_at, count(DISTINCT transaction_id) AS total_transactions,
+               sum(amount_usd) AS total_volume_usd,
+               count(*) FILTER (WHERE transacted_date >= DATE '2024-05-31') AS txns_last_30d,
+               count(*) FILTER (WHERE transacted_date >= DATE '2024-05-01') AS txns_last_60d,
+               count(*) FILTER (WHERE transacted_date >= DATE '2024-04-01') AS txns_last_90d,
+               sum(amount_usd) FILTER (WHERE transacted_date >= DATE '2024-05-31') AS volume_last_30d_usd
+        FROM st WHERE is_completed GROUP BY 1, 2),
+pa AS (SELECT e.enrollment_id, e.account_id, e.product_slug, e.enrolled_at, u.first_transaction_at,
+              u.last_transaction_at, u.total_transactions, u.total_volume_usd, u.txns_last_30d, u.txns_last_60d,
+              u.txns_last_90d, u.volume_last_30d_usd,
+              date_diff('day', e.enrolled_at::DATE, u.first_transaction_at::DATE)::INTEGER
+                AS days_enrollment_to_first_use,
+              coalesce(u.txns_last_30d > 0, false) AS is_active_30d, u.first_transaction_at IS NULL AS is_dormant
+       FROM se e LEFT JOIN use u ON e.account_id = u.account_id AND e.product_slug = u.product_slug
+       WHERE e.is_currently_enrolled)
+"""
+
+PRODUCT_ACTIVITY_SQL = "WITH " + ACTIVITY_CTE + " SELECT * FROM pa"
+
+ACCOUNT_HEALTH_SIGNALS_SQL = "WITH " + ACTIVITY_CTE + """,
+sa AS (SELECT account_id FROM bank_accounts WHERE account_id IS NOT NULL),
+h AS (
+  SELECT sa.account_id, count(pa.enrollment_id) AS n,
+         count(DISTINCT pa.product_slug) AS products_enrolled,
+         count(DISTINCT pa.product_slug) FILTER (WHERE pa.is_active_30d) AS products_active_30d,
+         count(DISTINCT pa.product_slug) FILTER (WHERE pa.is_dormant) AS products_dormant,
+         count(DISTINCT pa.product_slug) FILTER (WHERE pa.product_slug IN
+           ('credit_card', 'treasury', 'working_capital_loan', 'venture_debt')) AS revenue_products_enrolled,
+         max(CASE WHEN pa.product_slug = 'checking' THEN 1 ELSE 0 END) AS c1,
+         max(CASE WHEN pa.product_slug = 'credit_card' THEN 1 ELSE 0 END) AS c2,
+         max(CASE WHEN pa.product_slug = 'treasury' THEN 1 ELSE 0 END) AS c3,
+         max(CASE WHEN pa.product_slug = 'working_capital_loan' THEN 1 ELSE 0 END) AS c4,
+         max(CASE WHEN pa.product_slug = 'bill_pay' THEN 1 ELSE 0 END) AS c5,
+         max(CASE WHEN pa.product_slug = 'invoicing' THEN 1 ELSE 0 END) AS c6,
+         sum(pa.total_volume_usd) AS lifetime_volume_usd, sum(pa.volume_last_30d_usd) AS volume_last_30d_usd,
+         avg(pa.days_enrollment_to_first_use) AS avg_days_to_first_use
+  FROM sa LEFT JOIN pa ON sa.account_id = pa.account_id GROUP BY sa.account_id),
+f AS (SELECT account_id,
+             CASE WHEN n > 0 THEN products_enrolled END AS products_enrolled,
+             CASE WHEN n > 0 THEN products_active_30d END AS products_active_30d,
+             CASE WHEN n > 0 THEN products_dormant END AS products_dormant,
+             CASE WHEN n > 0 THEN revenue_products_enrolled END AS revenue_products_enrolled,
+             CASE WHEN n > 0 THEN c1 END::INTEGER AS has_checking, CASE WHEN n > 0 THEN c2 END::INTEGER AS has_credit_card,
+             CASE WHEN n > 0 THEN c3 END::INTEGER AS has_treasury, CASE WHEN n > 0 THEN c4 END::INTEGER AS has_loan,
+             CASE WHEN n > 0 THEN c5 END::INTEGER AS has_bill_pay, CASE WHEN n > 0 THEN c6 END::INTEGER AS has_invoicing,
+             lifetime_volume_usd, volume_last_30d_usd, avg_days_to_first_use
+      FROM h)
+SELECT account_id, products_enrolled, products_active_30d, products_dormant, revenue_products_enrolled,
+       has_checking, has_credit_card, has_treasury, has_loan, has_bill_pay, has_invoicing,
+       (has_checking + has_credit_card + has_treasury + has_loan + has_bill_pay + has_invoicing)::INTEGER
+         AS product_breadth_score,
+       lifetime_volume_usd, volume_last_30d_usd, avg_days_to_first_use,
+       CASE WHEN has_checking = 1 AND has_credit_card = 0 THEN 'credit_card'
+            WHEN has_credit_card = 1 AND has_treasury = 0 AND volume_last_30d_usd > 10000 THEN 'treasury'
+            WHEN has_checking = 1 AND has_loan = 0 AND lifetime_volume_usd > 50000 THEN 'working_capital_loan'
+            WHEN has_checking = 1 AND has_bill_pay = 0 THEN 'bill_pay' END AS recommended_next_product
+FROM f
+"""
+
+COHORT_RETENTION_SQL = """
+WITH a AS (SELECT account_id, opened_at, lower(trim(industry_segment, ' ')) AS industry_segment,
+                  date_trunc('month', opened_at)::DATE AS cohort_month
+           FROM bank_accounts WHERE account_id IS NOT NULL),
+t AS (SELECT account_id, transacted_at FROM bank_transactions
+      WHERE transaction_id IS NOT NULL AND status = 'completed'),
+per AS (SELECT a.account_id, a.cohort_month, a.industry_segment,
+               coalesce(bool_or(t.transacted_at >= a.opened_at AND t.transacted_at < a.opened_at + INTERVAL 30 DAY), false) a30,
+               coalesce(bool_or(t.transacted_at >= a.opened_at AND t.transacted_at < a.opened_at + INTERVAL 60 DAY), false) a60,
+               coalesce(bool_or(t.transacted_at >= a.opened_at AND t.transacted_at < a.opened_at + INTERVAL 90 DAY), false) a90
+        FROM a LEFT JOIN t ON a.account_id = t.account_id GROUP BY 1, 2, 3)
+SELECT cohort_month, industry_segment, count(*) AS cohort_size, count(*) FILTER (WHERE a30) AS active_30d,
+       count(*) FILTER (WHERE a60) AS active_60d, count(*) FILTER (WHERE a90) AS active_90d,
+       (count(*) FILTER (WHERE a30))::DOUBLE / count(*) AS retention_30d,
+       (count(*) FILTER (WHERE a60))::DOUBLE / count(*) AS retention_60d,
+       (count(*) FILTER (WHERE a90))::DOUBLE / count(*) AS retention_90d
+FROM per GROUP BY 1, 2
+"""
