@@ -47,11 +47,15 @@ def tokens(clean: Column) -> Column:
 
 
 def bigrams(toks: Column) -> Column:
-    """Adjacent token pairs joined by a space; fewer than two tokens gives none."""
-    n = F.size(toks)
-    return F.when(n >= 2, F.transform(F.sequence(F.lit(0), n - 2),
-                                      lambda i: F.concat(toks[i], F.lit(" "), toks[i + 1]))
-                  ).otherwise(F.array().cast("array<string>"))
+    """Adjacent token pairs joined by a space; fewer than two tokens gives none.
+
+    Pairs the array with itself shifted by one (``zip_with``), so the token
+    expression is evaluated a fixed number of times rather than once per
+    element.
+    """
+    pairs = F.zip_with(toks, F.slice(toks, 2, 2147483647),
+                       lambda a, b: F.when(b.isNotNull(), F.concat(a, F.lit(" "), b)))
+    return F.filter(pairs, lambda p: p.isNotNull())
 
 
 def intent(text: Column, rules=INTENT_RULES, default: str = DEFAULT_INTENT) -> Column:

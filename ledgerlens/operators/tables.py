@@ -1,0 +1,391 @@
+"""General-purpose table operators: projection, filtering, derivation,
+bucketing, null handling, joins, aggregation, windows, sorting and set
+operations, plus the user-function surface.
+
+Each is a ``DataFrame -> DataFrame`` function built on native Spark
+expressions (usable with ``df.transform``), so Catalyst keeps pushing
+filters and pruning columns through them. Where a choice matters at scale
+it is made here once: dimension lookups broadcast only after a size check,
+global bounds are one-row aggregates attached by a broadcast join, and
+exact quantiles are requested explicitly.
+"""
+
+from __future__ import annotations
+
+from typing import Callable, Iterable
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ledgerlens.functions.exprs import count_if
+from ledgerlens.sources.tables import attach_row, bounded
+
+# --------------------------------------------------------------------------
+# Projection, filters and derived columns
+# --------------------------------------------------------------------------
+
+
+def project(df: DataFrame, cols: Iterable[str] | None = None, rename: dict | None = None,
+            drop: Iterable[str] = (), numeric_only: bool = False) -> DataFrame:
+    """Select, rename and drop columns; optionally keep numeric columns only."""
+    out = df.select(*cols) if cols else df
+    if numeric_only:
+        out = out.select(*[f.name for f in out.schema.fields if isinstance(f.dataType, T.NumericType)])
+    if rename:
+        out = out.withColumnsRenamed(rename)
+    return out.drop(*drop) if drop else out
+
+
+def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
+    """Keep rows where ``predicate`` (a Column or SQL text) is true."""
+    return df.where(F.expr(predicate) if isinstance(predicate, str) else predicate)
+
+
+def filter_text(df: DataFrame, column: str, pattern: str, mode: str = "contains") -> DataFrame:
+    """Case-sensitive text match: contains, startswith, endswith, like or regex.
+    NULL never matches."""
+    c = F.col(column)
+    cond = {"contains": lambda: c.contains(pattern), "startswith": lambda: c.startswith(pattern),
+            "endswith": lambda: c.endswith(pattern), "like": lambda: c.like(pattern),
+            "regex": lambda: c.rlike(pattern)}[mode]()
+    return df.where(F.coalesce(cond, F.lit(False)))
+
+
+def derive_columns(df: DataFrame, exprs: dict[str, Column | str]) -> DataFrame:
+    """Add or replace columns from expressions (Columns or SQL text)."""
+    return df.withColumns({k: F.expr(v) if isinstance(v, str) else v for k, v in exprs.items()})
+
+
+def bucketize(df: DataFrame, column: str, edges: list[float], labels: list[str], out: str,
+              null_label: str | None = None, right_closed: bool = False) -> DataFrame:
+    """Label values by left-closed bins [edges[i], edges[i+1]) (or right-closed),
+    first match wins; values outside every bin and NULL get ``null_label``."""
+    c = F.col(column)
+    expr = None
+    for lo, hi, label in zip(edges[:-1], edges[1:], labels):
+        cond = (c > lo) & (c <= hi) if right_closed else (c >= lo) & (c < hi)
+        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
+    return df.withColumn(out, expr.otherwise(F.lit(null_label)))
+
+
+def handle_nulls(df: DataFrame, drop_subset: list[str] | None = None, fill: dict | None = None) -> DataFrame:
+    """Drop rows NULL in any of ``drop_subset``; fill NULLs with constants."""
+    out = df.na.drop(subset=drop_subset) if drop_subset else df
+    return out.na.fill(fill) if fill else out
+
+
+def coerce_numeric(df: DataFrame, cols: list[str], dtype: str = "double") -> DataFrame:
+    """Strip thousands separators and convert; junk and NaN become NULL."""
+    out = df
+    for c in cols:
+        v = F.regexp_replace(F.trim(F.col(c).cast("string")), ",", "").try_cast(dtype)
+        if dtype in ("double", "float"):
+            v = F.when(~F.isnan(v), v)
+        out = out.withColumn(c, v)
+    return out
+
+
+# --------------------------------------------------------------------------
+# Joins
+# --------------------------------------------------------------------------
+
+def join_inner(left: DataFrame, right: DataFrame, on) -> DataFrame:
+    return left.join(right, on, "inner")
+
+
+def join_left(left: DataFrame, right: DataFrame, on, condition: Column | None = None) -> DataFrame:
+    """Left join keeping unmatched rows; ``condition`` adds a predicate inside ON."""
+    if condition is None:
+        return left.join(right, on, "left")
+    keys = [on] if isinstance(on, str) else list(on)
+    cond = condition
+    for k in keys:
+        cond = cond & (left[k] == right[k])
+    return left.join(right, cond, "left").drop(*[right[k] for k in keys])
+
+
+def join_lookup(fact: DataFrame, dim: DataFrame, on, max_rows: int = 100_000) -> DataFrame:
+    """Enrich a fact table from a lookup table, broadcasting it when it is
+    proven small (otherwise a shuffled join)."""
+    return fact.join(bounded(dim, max_rows), on, "left")
+
+
+def join_outer(left: DataFrame, right: DataFrame, on, how: str = "full") -> DataFrame:
+    return left.join(right, on, how)
+
+
+def join_semi(left: DataFrame, right: DataFrame, on, flag: str | None = None) -> DataFrame:
+    """Rows of ``left`` with a match, or all rows with a boolean ``flag`` column."""
+    if flag is None:
+        return left.join(right, on, "left_semi")
+    keys = [on] if isinstance(on, str) else list(on)
+    marks = right.select(*keys).distinct().withColumn(flag, F.lit(True))
+    return left.join(marks, keys, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+
+
+def join_anti(left: DataFrame, right: DataFrame, on) -> DataFrame:
+    return left.join(right, on, "left_anti")
+
+
+def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach a one-row aggregate (a scalar subquery) to every row."""
+    return attach_row(df, one_row)
+
+
+def join_range(fact: DataFrame, windows: DataFrame, on, ts: str, lo: str, hi: str) -> DataFrame:
+    """Equi-join on ``on`` plus ``windows.lo <= fact.ts <= windows.hi``."""
+    keys = [on] if isinstance(on, str) else list(on)
+    j = fact.join(windows, keys, "inner")
+    return j.where((F.col(ts) >= F.col(lo)) & (F.col(ts) <= F.col(hi)))
+
+
+def top_group_enrich(df: DataFrame, key: str, value: str, k: int = 3, out: str | None = None,
+                     target: DataFrame | None = None) -> DataFrame:
+    """Attach the group mean of ``value`` for the ``k`` largest groups of
+    ``key`` (by rows, ties by key); NULL for other groups."""
+    per = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"), F.avg(value).alias(out or f"{key}_mean_{value}"))
+    top = per.orderBy(F.desc("__n"), F.asc(key)).limit(k).drop("__n")
+    return (target if target is not None else df).join(F.broadcast(top), key, "left")
+
+
+# --------------------------------------------------------------------------
+# Aggregation
+# --------------------------------------------------------------------------
+
+AGGREGATES = {
+    "count": lambda c: F.count(c), "sum": F.sum, "mean": F.avg, "min": F.min, "max": F.max,
+    "std": F.stddev_samp, "std_pop": F.stddev_pop, "var": F.var_samp, "var_pop": F.var_pop,
+    "nunique": F.count_distinct, "median": lambda c: F.percentile(c, 0.5),
+    "first": lambda c: F.first(c, ignorenulls=True), "last": lambda c: F.last(c, ignorenulls=True),
+}
+
+
+def group_aggregate(df: DataFrame, by: list[str] | None, aggs: dict[str, tuple[str, str]]) -> DataFrame:
+    """Grouped (or global, ``by`` empty) aggregates: ``{out: (column, function)}``
+    with functions count, sum, mean, min, max, std, std_pop, var, var_pop,
+    nunique, median, first, last. Planned as partial plus final aggregation."""
+    exprs = [AGGREGATES[fn](F.col(c)).alias(name) for name, (c, fn) in aggs.items()]
+    return df.groupBy(*(by or [])).agg(*exprs)
+
+
+def conditional_aggregate(df: DataFrame, by: list[str], conditions: dict[str, tuple[str, Column, str | None]]
+                          ) -> DataFrame:
+    """Aggregates over rows meeting a condition: ``{out: (kind, condition, column)}``
+    with kind count, sum, rate (share of rows) or any."""
+    exprs = []
+    for name, (kind, cond, c) in conditions.items():
+        if kind == "count":
+            exprs.append(count_if(cond).alias(name))
+        elif kind == "sum":
+            exprs.append(F.sum(F.when(cond, F.col(c))).alias(name))
+        elif kind == "rate":
+            exprs.append(F.avg(F.when(cond, 1.0).otherwise(0.0)).alias(name))
+        elif kind == "any":
+            exprs.append(F.max(F.coalesce(cond, F.lit(False))).alias(name))
+        else:
+            raise ValueError(kind)
+    return df.groupBy(*by).agg(*exprs)
+
+
+def count_distinct(df: DataFrame, by: list[str], column: str, where: Column | None = None,
+                   out: str = "distinct_count") -> DataFrame:
+    c = F.col(column) if where is None else F.when(where, F.col(column))
+    return df.groupBy(*by).agg(F.count_distinct(c).alias(out))
+
+
+def quantiles(df: DataFrame, by: list[str], column: str, probs: list[float], exact: bool = True) -> DataFrame:
+    """Linearly interpolated quantiles per group (``q_<p>`` columns); with
+    ``exact=False``, the bounded-memory sketch ``percentile_approx``."""
+    fn = (lambda p: F.percentile(column, p)) if exact else (lambda p: F.percentile_approx(column, p, 10000))
+    return df.groupBy(*by).agg(*[fn(p).alias(f"q_{str(p).replace('.', '_')}") for p in probs])
+
+
+def first_last(df: DataFrame, by: list[str], order: str, column: str) -> DataFrame:
+    """Value of ``column`` at the smallest and largest ``order`` per group."""
+    return df.groupBy(*by).agg(F.min_by(column, order).alias(f"first_{column}"),
+                               F.max_by(column, order).alias(f"last_{column}"))
+
+
+def group_having(df: DataFrame, by: list[str], value: str, min_count: int, k: int | None = None,
+                 ascending: bool = True) -> DataFrame:
+    """Groups with at least ``min_count`` rows, ranked by their mean ``value``."""
+    g = df.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"), F.avg(value).alias(f"mean_{value}"))
+    g = g.where(F.col("rows") >= min_count)
+    order = F.col(f"mean_{value}").asc() if ascending else F.col(f"mean_{value}").desc()
+    g = g.orderBy(order, *by)
+    return g.limit(k) if k else g
+
+
+def value_counts(df: DataFrame, column: str, normalize: bool = False) -> DataFrame:
+    """Frequencies (or shares) of each value, most frequent first."""
+    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("count"))
+    if normalize:
+        total = df.agg(F.count(F.lit(1)).alias("__t"))
+        counts = attach_row(counts, total).withColumn("share", F.col("count") / F.col("__t")).drop("__t")
+    return counts.orderBy(F.desc("count"), F.asc(column))
+
+
+def pivot(df: DataFrame, index: list[str], column: str, values: list, measure: str, agg: str = "mean") -> DataFrame:
+    """Wide table of ``agg(measure)`` with one column per listed value."""
+    return df.groupBy(*index).pivot(column, values).agg(AGGREGATES[agg](F.col(measure)))
+
+
+# --------------------------------------------------------------------------
+# Windows
+# --------------------------------------------------------------------------
+
+def rank_within(df: DataFrame, by: list[str], order: list, method: str = "row_number",
+                out: str = "rank") -> DataFrame:
+    """row_number, rank (ties share the lowest rank) or dense_rank per group."""
+    fn = {"row_number": F.row_number, "rank": F.rank, "dense_rank": F.dense_rank}[method]
+    return df.withColumn(out, fn().over(Window.partitionBy(*by).orderBy(*order)))
+
+
+def period_change(df: DataFrame, by: list[str], order: str, column: str, offset: int = 1) -> DataFrame:
+    """Previous row's value, the difference and the percent change (NULL for a
+    zero base); calendar gaps are not filled."""
+    w = Window.partitionBy(*by).orderBy(order)
+    prev = F.lag(column, offset).over(w) if offset > 0 else F.lead(column, -offset).over(w)
+    return (df.withColumn(f"prev_{column}", prev)
+            .withColumn(f"{column}_change", F.col(column) - F.col(f"prev_{column}"))
+            .withColumn(f"{column}_pct_change",
+                        F.try_divide(F.col(f"{column}_change") * 100.0, F.col(f"prev_{column}"))))
+
+
+def running_total(df: DataFrame, by: list[str], order: str, column: str) -> DataFrame:
+    """Cumulative sum in ``order``; tied rows share a total."""
+    w = Window.partitionBy(*by).orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.withColumn(f"running_{column}", F.sum(column).over(w))
+
+
+def rolling_stats(df: DataFrame, by: list[str], order: str, column: str, n: int,
+                  min_periods: int | None = None) -> DataFrame:
+    """Trailing ``n``-row mean and sample deviation including the current
+    row; NULL until ``min_periods`` values (default ``n``) are present."""
+    w = Window.partitionBy(*by).orderBy(order).rowsBetween(-(n - 1), 0)
+    enough = F.count(column).over(w) >= (n if min_periods is None else min_periods)
+    return (df.withColumn(f"rolling_mean_{column}", F.when(enough, F.avg(column).over(w)))
+            .withColumn(f"rolling_std_{column}", F.when(enough, F.stddev_samp(column).over(w))))
+
+
+def group_transform(df: DataFrame, by: list[str], column: str) -> DataFrame:
+    """Group mean on every row and the distance from it, as an aggregate joined
+    back (no window over a possibly huge group)."""
+    means = df.groupBy(*by).agg(F.avg(column).alias(f"group_mean_{column}"))
+    return (df.join(means, by, "left")
+            .withColumn(f"diff_from_mean_{column}", F.col(column) - F.col(f"group_mean_{column}")))
+
+
+def minmax_score(df: DataFrame, weights: dict[str, float], invert: Iterable[str] = (),
+                 constant: float | None = None, out: str = "score") -> DataFrame:
+    """Scale each metric to [0, 1] across rows and combine with ``weights``;
+    ``invert`` uses 1 - scaled. A constant metric scales to ``constant``
+    (NULL by default)."""
+    bounds = df.agg(*[e for m in weights for e in (F.min(m).alias(f"__lo_{m}"), F.max(m).alias(f"__hi_{m}"))])
+    j = attach_row(df, bounds)
+    total = F.lit(0.0)
+    for m, wgt in weights.items():
+        lo, hi = F.col(f"__lo_{m}"), F.col(f"__hi_{m}")
+        s = F.when(hi != lo, (F.col(m) - lo) / (hi - lo))
+        if constant is not None:
+            s = F.when(hi == lo, F.lit(constant)).otherwise(s)
+        if m in set(invert):
+            s = 1 - s
+        total = total + wgt * s
+    return j.withColumn(out, total).drop(*[f"__{k}_{m}" for m in weights for k in ("lo", "hi")])
+
+
+# --------------------------------------------------------------------------
+# Sorting, limits and set operations
+# --------------------------------------------------------------------------
+
+def sort_rows(df: DataFrame, keys: list[Column]) -> DataFrame:
+    """Sort by several keys (Columns with explicit direction and NULL placement)."""
+    return df.orderBy(*keys)
+
+
+def ordinal(column: str, order: list[str]) -> Column:
+    """Sort key placing listed values first in the given order, others last."""
+    expr = None
+    for i, v in enumerate(order):
+        expr = F.when(F.col(column) == v, i) if expr is None else expr.when(F.col(column) == v, i)
+    return expr.otherwise(len(order))
+
+
+def top_k_per_group(df: DataFrame, by: list[str], order: list, k: int, ties: bool = False,
+                    out: str = "rank") -> DataFrame:
+    """Best ``k`` rows per group; with ``ties``, rows tied at the cut-off stay.
+    The rank filter lets Spark keep only ``k`` rows per group in each task
+    before the shuffle."""
+    fn = F.rank if ties else F.row_number
+    w = Window.partitionBy(*by).orderBy(*order)
+    return df.withColumn(out, fn().over(w)).where(F.col(out) <= k)
+
+
+def slice_rows(df: DataFrame, order: list, offset: int = 0, n: int | None = None, tail: bool = False) -> DataFrame:
+    """Head, tail or a positional slice of the rows in ``order``."""
+    if tail:
+        order = [o.desc() if isinstance(o, Column) else F.desc(o) for o in order]
+    out = df.orderBy(*order).offset(offset) if offset else df.orderBy(*order)
+    return out.limit(n) if n is not None else out
+
+
+def union_all(*dfs: DataFrame) -> DataFrame:
+    """Stack tables by column name, keeping repeats; missing columns are NULL."""
+    out = dfs[0]
+    for d in dfs[1:]:
+        out = out.unionByName(d, allowMissingColumns=True)
+    return out
+
+
+def distinct_values(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Sorted unique values of ``cols``."""
+    return df.select(*cols).distinct().orderBy(*cols)
+
+
+# --------------------------------------------------------------------------
+# User functions (for user code; the library's own operators need none)
+# --------------------------------------------------------------------------
+
+def apply_scalar(df: DataFrame, column: str, fn: Callable[[pd.Series], pd.Series], dtype: str,
+                 out: str | None = None) -> DataFrame:
+    """Apply a vectorised user function to a column (Arrow-batched pandas UDF)."""
+    udf = F.pandas_udf(fn, dtype)
+    return df.withColumn(out or column, udf(F.col(column)))
+
+
+def apply_aggregate(df: DataFrame, by: list[str], column: str, fn: Callable[[pd.Series], float], dtype: str,
+                    out: str = "value") -> DataFrame:
+    """Reduce each group's values to one value with a user function
+    (grouped-aggregate pandas UDF; a group must fit in one task)."""
+    udf = F.pandas_udf(fn, dtype)
+    return df.groupBy(*by).agg(udf(F.col(column)).alias(out))
+
+
+def apply_transform(df: DataFrame, by: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
+                    schema: str | T.StructType) -> DataFrame:
+    """Map each group to any number of rows with a user function
+    (``applyInPandas``; a group must fit in one task)."""
+    return df.groupBy(*by).applyInPandas(fn, schema)
+
+
+def string_functions(df: DataFrame, column: str) -> DataFrame:
+    """Common string derivations of ``column``: upper, lower, trimmed, first
+    word, digits removed and length."""
+    c = F.col(column)
+    return df.withColumns({
+        f"{column}_upper": F.upper(c), f"{column}_lower": F.lower(c), f"{column}_trim": F.trim(c),
+        f"{column}_first_word": F.split_part(c, F.lit(" "), F.lit(1)),
+        f"{column}_no_digits": F.regexp_replace(c, r"\d", ""), f"{column}_length": F.length(c)})
+
+
+def date_parts(df: DataFrame, column: str) -> DataFrame:
+    """Date, Monday week start, month start, weekday name, month and hour of ``column``."""
+    c = F.col(column)
+    return df.withColumns({
+        f"{column}_date": F.to_date(c), f"{column}_week": F.trunc(F.to_date(c), "week"),
+        f"{column}_month": F.trunc(F.to_date(c), "month"), f"{column}_weekday": F.date_format(c, "EEEE"),
+        f"{column}_month_number": F.month(c), f"{column}_hour": F.hour(c)})
+
