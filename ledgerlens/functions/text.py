@@ -53,7 +53,7 @@ def bigrams(toks: Column) -> Column:
     expression is evaluated a fixed number of times rather than once per
     element.
     """
-    pairs = F.zip_with(toks, F.slice(toks, 2, 2147483647),
+    pairs = F.zip_with(toks, F.slice(toks, F.lit(2), F.greatest(F.size(toks), F.lit(1))),
                        lambda a, b: F.when(b.isNotNull(), F.concat(a, F.lit(" "), b)))
     return F.filter(pairs, lambda p: p.isNotNull())
 
