@@ -40,23 +40,24 @@ def read_csv_strict(spark: SparkSession, path: str, schema: T.StructType,
                     null_tokens=("", "NULL")) -> DataFrame:
     """Read header-first CSV files with a declared schema.
 
-    Every field is read as text, lines with more fields than the schema are
-    skipped (short lines are padded with NULL), the listed tokens become
-    NULL, and values are converted with ``try_cast`` so a bad value becomes
-    NULL rather than failing the job. Adds ``_source_file``.
+    Lines are parsed with CSV quoting rules from the raw text, so that a line
+    with more fields than the schema can be recognised and skipped (Spark's
+    CSV reader would silently drop the extra fields); short lines are padded
+    with NULL. Header lines (first field equal to the first column name) are
+    dropped, the listed tokens become NULL, and values are converted with
+    ``try_cast`` so a bad value becomes NULL rather than failing the job.
+    Records must not contain line breaks. Adds ``_source_file``.
     """
-    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]
-                        + [T.StructField("_corrupt_record", T.StringType())])
-    raw = (spark.read.schema(text).option("header", "true").option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", "_corrupt_record")
-           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-           .option("nullValue", "\u0000").csv(path))
-    raw = raw.withColumn("_source_file", F.col("_metadata.file_name"))
-    kept = raw.where(F.col("_corrupt_record").isNull()
-                     | (count_csv_fields(F.col("_corrupt_record")) <= len(schema.fields)))
+    n = len(schema.fields)
+    ddl = ", ".join(f"`{f.name}` string" for f in schema.fields)
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_name").alias("_source_file"))
+    opts = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": "\u0000"}
+    parsed = lines.withColumn("_r", F.from_csv("value", ddl, opts))
+    kept = parsed.where((F.length("value") > 0) & (F.col("_r").getField(schema.fields[0].name) != schema.fields[0].name)
+                        & (count_csv_fields(F.col("value")) <= n))
     cols = []
     for f in schema.fields:
-        c = F.col(f.name)
+        c = F.col("_r").getField(f.name)
         c = F.when(~c.isin(*null_tokens), c)
         if not isinstance(f.dataType, T.StringType):
             c = c.try_cast(f.dataType)
