@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,10 +87,15 @@ def bounded(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row of ``df``.
 
-    Written as an equi-join on a constant key against a broadcast side of
-    exactly one row, so the plan is a hash join rather than a Cartesian
-    product, and the fact side is never moved.
+    The aggregate becomes an uncorrelated scalar subquery: Spark computes it
+    once, as its own job, and inlines the value into the projection, so the
+    large side is neither joined nor moved.
     """
-    return (df.withColumn("__one", F.lit(1))
-            .join(F.broadcast(one_row.withColumn("__one", F.lit(1))), "__one")
-            .drop("__one"))
+    packed = one_row.select(F.struct(*one_row.columns).alias("__row")).scalar()
+    return df.select("*", packed.alias("__row")).select(*df.columns, "__row.*")
+
+
+def distinct_array(df: DataFrame, column: str) -> Column:
+    """The sorted distinct values of ``column`` as one array value (a scalar
+    subquery); meant for bounded label sets."""
+    return df.select(F.sort_array(F.collect_set(column)).alias("__v")).scalar()
