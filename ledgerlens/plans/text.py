@@ -37,9 +37,8 @@ def transcript_clean(turns: DataFrame) -> DataFrame:
 
 def transcript_top_ngrams(clean: DataFrame, k: int = 20, stop_words=tx.NGRAM_STOP_WORDS) -> DataFrame:
     """The ``k`` most frequent bigrams after stop words and short tokens are removed."""
-    stop = F.array(*[F.lit(w) for w in stop_words])
     toks = F.filter(tx.tokens(F.col("clean_text")),
-                    lambda t: (F.length(t) > 2) & ~F.array_contains(stop, t))
+                    lambda t: (F.length(t) > 2) & ~t.isin(*stop_words))
     grams = clean.select(F.explode(tx.bigrams(toks)).alias("ngram"))
     counts = grams.groupBy("ngram").agg(F.count(F.lit(1)).alias("count"))
     order = [F.desc("count"), F.asc("ngram")]
@@ -67,6 +66,7 @@ def transcript_sentiment(clean: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 TOKEN_PATTERN = r"(?U)\b\w\w+\b"
+"""Word tokens of two or more word characters (Unicode-aware)."""
 
 
 def english_stop_words() -> list[str]:
@@ -77,9 +77,9 @@ def english_stop_words() -> list[str]:
 def document_terms(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(document, term) rows: lower-cased word tokens of two or more
     characters, stop words removed, then unigrams and adjacent bigrams."""
-    stop = F.array(*[F.lit(w) for w in english_stop_words()])
+    stop = english_stop_words()
     toks = F.filter(F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(TOKEN_PATTERN), 0),
-                    lambda t: ~F.array_contains(stop, t))
+                    lambda t: ~t.isin(*stop))
     rows = docs.select(id_col, toks.alias("__tok"))
     return rows.select(id_col, F.explode(F.concat("__tok", tx.bigrams(F.col("__tok")))).alias("term"))
 
@@ -122,9 +122,9 @@ def document_quality_classifier(docs: DataFrame, labels: DataFrame, label_col: s
     probabilities. MLlib's IDF is ln((1 + N) / (1 + df)) without the +1 of
     the smoothed form, which changes weights but not which terms matter.
     """
-    stop = F.array(*[F.lit(w) for w in english_stop_words()])
+    stop = english_stop_words()
     toks = F.filter(F.regexp_extract_all(F.lower("text"), F.lit(TOKEN_PATTERN), 0),
-                    lambda t: ~F.array_contains(stop, t))
+                    lambda t: ~t.isin(*stop))
     prepared = docs.select("doc_id", toks.alias("__tok")).select(
         "doc_id", F.concat("__tok", tx.bigrams(F.col("__tok"))).alias("terms"))
     lab = labels.select("doc_id", F.col(label_col).cast("double").alias("label")).where(F.col("label").isNotNull())
