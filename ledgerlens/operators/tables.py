@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.exprs import count_if
+from ledgerlens.operators.frames import exact_quantiles
 from ledgerlens.sources.tables import attach_row, bounded
 
 # --------------------------------------------------------------------------
@@ -196,10 +197,13 @@ def count_distinct(df: DataFrame, by: list[str], column: str, where: Column | No
 
 
 def quantiles(df: DataFrame, by: list[str], column: str, probs: list[float], exact: bool = True) -> DataFrame:
-    """Linearly interpolated quantiles per group (``q_<p>`` columns); with
-    ``exact=False``, the bounded-memory sketch ``percentile_approx``."""
-    fn = (lambda p: F.percentile(column, p)) if exact else (lambda p: F.percentile_approx(column, p, 10000))
-    return df.groupBy(*by).agg(*[fn(p).alias(f"q_{str(p).replace('.', '_')}") for p in probs])
+    """Linearly interpolated quantiles per group (``q_<p>`` columns), exact
+    without gathering any group in one task; with ``exact=False``, the
+    bounded-memory sketch ``percentile_approx``."""
+    if exact:
+        return exact_quantiles(df, by, column, probs)
+    return df.groupBy(*by).agg(*[F.percentile_approx(column, p, 10000).alias(f"q_{str(p).replace('.', '_')}")
+                                 for p in probs])
 
 
 def first_last(df: DataFrame, by: list[str], order: str, column: str) -> DataFrame:

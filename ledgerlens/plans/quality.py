@@ -136,3 +136,22 @@ REFERENCE_INTEGRITY_CHECK_SQL = " UNION ALL ".join(
            count(DISTINCT {ck}) FILTER (WHERE {ck} NOT IN (SELECT {pk} FROM {p} WHERE {pk} IS NOT NULL))
              AS orphan_keys
        FROM {c}""" for c, ck, p, pk in RELATIONSHIPS)
+
+# Spark type names of the card transaction columns, as the profile reports them.
+_TXN_TYPES = [("transaction_id", "string"), ("card_number_hash", "string"), ("issuer_id", "string"),
+              ("acquirer_id", "string"), ("merchant_id", "string"), ("transaction_date", "timestamp_ntz"),
+              ("settlement_date", "date"), ("amount_usd", "decimal(12,2)"), ("card_type", "string"),
+              ("entry_mode", "string"), ("is_regulated", "boolean"), ("interchange_rate_id", "string"),
+              ("interchange_amount_usd", "decimal(10,4)"), ("expected_interchange_usd", "decimal(10,4)"),
+              ("qualification_status", "string"), ("network_id", "string")]
+
+COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, '{t}' AS data_type, count({c}) AS non_null, count(*) - count({c}) AS nulls,
+           count(DISTINCT {c}) AS distinct_count, """
+    + (f"""avg({c}::DOUBLE) AS mean, stddev_samp({c}::DOUBLE) AS stddev, min({c}::DOUBLE) AS min,
+           quantile_cont({c}::DOUBLE, 0.25) AS q1, quantile_cont({c}::DOUBLE, 0.5) AS median,
+           quantile_cont({c}::DOUBLE, 0.75) AS q3, max({c}::DOUBLE) AS max"""
+       if t.startswith("decimal") else
+       "NULL::DOUBLE AS mean, NULL::DOUBLE AS stddev, NULL::DOUBLE AS min, NULL::DOUBLE AS q1, "
+       "NULL::DOUBLE AS median, NULL::DOUBLE AS q3, NULL::DOUBLE AS max")
+    + " FROM card_transactions" for c, t in _TXN_TYPES)
