@@ -150,7 +150,10 @@ def segment_kmeans(features: DataFrame, cols: list[str], k: int = 4, rank_by: st
     """k-means on standardised ``cols``; best of ``restarts`` seeded fits;
     clusters labelled ``Tier 1..k`` by mean ``rank_by``, highest first."""
     z = standardise(features, cols)
-    data = VectorAssembler(inputCols=[f"z_{c}" for c in cols], outputCol="features").transform(z).cache()
+    # one row per entity (accounts); each fit runs many short jobs, so keep
+    # the cached input in at most one partition per core
+    data = (VectorAssembler(inputCols=[f"z_{c}" for c in cols], outputCol="features").transform(z)
+            .coalesce(features.sparkSession.sparkContext.defaultParallelism).cache())
     best, best_cost = None, None
     for r in range(restarts):
         model = KMeans(k=k, seed=seed + r, maxIter=50, tol=1e-7).fit(data)

@@ -36,28 +36,37 @@ def count_csv_fields(line) -> F.Column:
     return F.size(F.split(unquoted, ",", -1))
 
 
+EXTRA_FIELD = "_extra_field"
+
+
+def read_csv_text(spark: SparkSession, path: str, names: list[str], header: bool = True) -> DataFrame:
+    """Read CSV files as text fields named ``names`` plus ``_extra_field``,
+    which is non-NULL exactly when a line has more fields than ``names``.
+
+    Empty fields stay empty strings (not NULL), values keep their spaces,
+    and quoting follows the CSV rules. Adds ``_source_file``.
+    """
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names + [EXTRA_FIELD]])
+    return (spark.read.schema(schema).option("header", str(header).lower()).option("mode", "PERMISSIVE")
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+            .option("nullValue", "\u0000").option("emptyValue", "").csv(path)
+            .withColumn("_source_file", F.col("_metadata.file_name")))
+
+
 def read_csv_strict(spark: SparkSession, path: str, schema: T.StructType,
                     null_tokens=("", "NULL")) -> DataFrame:
     """Read header-first CSV files with a declared schema.
 
-    Lines are parsed with CSV quoting rules from the raw text, so that a line
-    with more fields than the schema can be recognised and skipped (Spark's
-    CSV reader would silently drop the extra fields); short lines are padded
-    with NULL. Header lines (first field equal to the first column name) are
-    dropped, the listed tokens become NULL, and values are converted with
-    ``try_cast`` so a bad value becomes NULL rather than failing the job.
-    Records must not contain line breaks. Adds ``_source_file``.
+    Lines with more fields than the schema are skipped (short lines are
+    padded with NULL), the listed tokens become NULL, and values are
+    converted with ``try_cast`` so a bad value becomes NULL rather than
+    failing the job. Adds ``_source_file``.
     """
-    n = len(schema.fields)
-    ddl = ", ".join(f"`{f.name}` string" for f in schema.fields)
-    lines = spark.read.text(path).select("value", F.col("_metadata.file_name").alias("_source_file"))
-    opts = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": "\u0000"}
-    parsed = lines.withColumn("_r", F.from_csv("value", ddl, opts))
-    kept = parsed.where((F.length("value") > 0) & (F.col("_r").getField(schema.fields[0].name) != schema.fields[0].name)
-                        & (count_csv_fields(F.col("value")) <= n))
+    raw = read_csv_text(spark, path, [f.name for f in schema.fields])
+    kept = raw.where(F.col(EXTRA_FIELD).isNull())
     cols = []
     for f in schema.fields:
-        c = F.col("_r").getField(f.name)
+        c = F.col(f.name)
         c = F.when(~c.isin(*null_tokens), c)
         if not isinstance(f.dataType, T.StringType):
             c = c.try_cast(f.dataType)
