@@ -90,6 +90,26 @@ def test_mann_whitney_matches_brute_force_with_ties(spark):
     assert r.p_value == pytest.approx(round(math.erfc(abs(z) / math.sqrt(2)), 4), abs=1e-4)
 
 
+def test_mann_whitney_continuous_values_across_many_ranges(spark):
+    rng = random.Random(4)
+    a = [round(rng.gauss(0, 1), 3) for _ in range(400)]
+    b = [round(rng.gauss(0.2, 1), 3) for _ in range(500)]
+    r = one(stats.mann_whitney(_groups(spark, a, b), "g", "v"))
+    u, z = _rank_sum_brute(a, b)
+    assert r.u_statistic == pytest.approx(u) and r.z == pytest.approx(round(z, 4), abs=1e-4)
+
+
+def test_cumulative_below_matches_running_sum(spark):
+    rng = random.Random(6)
+    rows = [(float(v), rng.randint(1, 5)) for v in rng.sample(range(100000), 3000)]
+    hist = spark.createDataFrame(rows, "v double, w int")
+    got = {r.v: r["__below"] for r in stats.cumulative_below(hist, "v", "w", buckets=64).collect()}
+    total = 0
+    for v, w in sorted(rows):
+        assert got[v] == total
+        total += w
+
+
 def _chi2_brute(table, yates):
     t = np.array(table, dtype=float)
     e = t.sum(1, keepdims=True) * t.sum(0, keepdims=True) / t.sum()
