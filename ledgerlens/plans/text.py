@@ -125,7 +125,7 @@ def document_quality_classifier(docs: DataFrame, labels: DataFrame, label_col: s
     stop = english_stop_words()
     toks = F.filter(F.regexp_extract_all(F.lower("text"), F.lit(TOKEN_PATTERN), 0),
                     lambda t: ~t.isin(*stop))
-    prepared = docs.select("doc_id", toks.alias("__tok")).select(
+    prepared = docs.select("doc_id", F.coalesce(toks, F.array().cast("array<string>")).alias("__tok")).select(
         "doc_id", F.concat("__tok", tx.bigrams(F.col("__tok"))).alias("terms"))
     lab = labels.select("doc_id", F.col(label_col).cast("double").alias("label")).where(F.col("label").isNotNull())
     train = prepared.join(lab, "doc_id")

@@ -89,7 +89,7 @@ def test_quality_classifier_beats_chance_on_held_out_labels(spark):
     good = ["clear helpful guide explains the steps well", "detailed accurate reference with examples",
             "well written tutorial explains concepts clearly"]
     bad = ["buy cheap pills now click here", "win money fast click link now", "free prize click now cheap"]
-    rows, labels = [], []
+    rows, labels = [(500, None)], []
     for i in range(120):
         src = good if i % 2 == 0 else bad
         rows.append((i, f"{src[i % 3]} {src[(i + 1) % 3]}"))
@@ -98,7 +98,8 @@ def test_quality_classifier_beats_chance_on_held_out_labels(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     lab = spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int")
     pred = text.document_quality_classifier(docs, lab).collect()
-    assert len(pred) == 30
+    assert len(pred) == 31
+    pred = [r for r in pred if r.doc_id != 500]
     acc = sum(1 for r in pred if r.predicted_quality == (1 if r.doc_id % 2 == 0 else 0)) / len(pred)
     assert acc >= 0.9
     assert all(abs(r.prob_0 + r.prob_1 - 1) < 1e-9 for r in pred)
