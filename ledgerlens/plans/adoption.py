@@ -199,7 +199,7 @@ def write_mart(mart: DataFrame, path: str) -> None:
 
     Dynamic partition overwrite replaces only the months present in ``mart``.
     """
-    (mart.repartition("snapshot_month").sortWithinPartitions("snapshot_month", "industry_segment")
+    (mart.hint("rebalance", "snapshot_month").sortWithinPartitions("snapshot_month", "industry_segment")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_month").parquet(path))
 

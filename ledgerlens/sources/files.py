@@ -80,7 +80,7 @@ def write_csv_by_key(df: DataFrame, path: str, key: str, folder_column: str) ->
     A copy of the key names the folders; values are written unchanged
     (spaces kept, NULL as an empty field). Overwrites the whole output.
     """
-    (df.withColumn(folder_column, F.col(key)).repartition(folder_column)
+    (df.withColumn(folder_column, F.col(key)).hint("rebalance", folder_column)
      .write.mode("overwrite").partitionBy(folder_column)
      .option("header", "true").option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false").csv(path))
@@ -104,8 +104,13 @@ def overwrite_partition(df: DataFrame, root: str, key: str, value) -> None:
 
 
 def write_partitioned(df: DataFrame, path: str, key: str, sort: list[str] | None = None) -> None:
-    """Dynamic partition overwrite: replace the partitions present in ``df`` only."""
-    out = df.repartition(key)
+    """Dynamic partition overwrite: replace the partitions present in ``df`` only.
+
+    Rows are rebalanced by ``key`` (the ``rebalance`` hint): each key's rows
+    go to few tasks, and adaptive execution splits a large key's rows into
+    several file-sized tasks instead of one.
+    """
+    out = df.hint("rebalance", key)
     if sort:
         out = out.sortWithinPartitions(*sort)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
