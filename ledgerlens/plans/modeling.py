@@ -225,7 +225,7 @@ def balanced_sample(df: DataFrame, label: str, key: str, n: int = 1000, seed: in
     h = F.xxhash64(F.col(key), F.lit(seed))
     w = Window.partitionBy(label).orderBy(h, key)
     ranked = df.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= n)
-    return ranked.join(quotas, label).where(F.col("__r") <= F.col("quota")).drop("__r", "quota")
+    return ranked.join(quotas, label).where(F.col("__r") <= F.col("quota")).select(*df.columns)
 
 
 # --------------------------------------------------------------------------
