@@ -141,4 +141,7 @@ def keep_passing(docs: DataFrame, policy: str = "v1") -> DataFrame:
     repeated or NULL ids are judged one by one.
     """
     whole = docs.select(F.struct(*docs.columns).alias("doc_id"), docs["text"].alias("text"))
-    return rule_ledger(whole).where(passes(policy)).select("doc_id.*")
+    # The task number is not deterministic, so the filter stays above it. Moved
+    # below, it would repeat every measurement for each rule that reads it.
+    judged = rule_ledger(whole).withColumn("task", F.spark_partition_id())
+    return judged.where(passes(policy) & (F.col("task") >= 0)).select("doc_id.*")

@@ -12,7 +12,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import decontaminate, mixing, quality_rules, sharding, simhash, token_store
+from ledgerlens.llm import (
+    decontaminate,
+    line_quality,
+    line_runs,
+    mixing,
+    quality_rules,
+    secrets,
+    sharding,
+    simhash,
+    token_store,
+    unigram_counts,
+)
 from ledgerlens.session import scratch_path
 from ledgerlens.sources.tables import read_table
 
@@ -58,3 +69,40 @@ def token_files(spark: SparkSession, folder: str, tokenizer_dir: str | None = No
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     token_store.write_store(read_table(spark, folder, "documents"), path, file)
     return token_store.read_documents(spark.read.parquet(path))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document."""
+    found = secrets.find_secrets(read_table(spark, folder, "documents"))
+    base = ("assign", "access", "hex")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, base),
+                        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def quality_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, from the labels outside the held-out fold."""
+    docs = read_table(spark, folder, "documents")
+    model = line_quality.trained(docs, read_table(spark, folder, "labels"))
+    held_out = line_quality.fold_of(F.col("doc_id")) == 0
+    return line_quality.quality_scores(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All texts without runs of lines that occur in earlier documents."""
+    kept = line_runs.without_repeated_runs(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "text", "removed_lines")
+
+
+def unigram_token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Words and unigram tokens of every document."""
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return unigram_counts.token_counts(read_table(spark, folder, "documents"), unigram_counts.zipf_scores(file))
