@@ -18,6 +18,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +33,10 @@ MAGIC = b"DAC1"
 RANK_EVERY = 512
 # Words whose ids a worker remembers.
 CACHED_WORDS = 1_500_000
+DOCS_AT_ONCE = 500
 
 # A full stop or comma that ends a word after an ASCII letter or digit.
-CLOSING = re.compile(rb"(?<=[a-z0-9])([.,])(?![^\x20\x09-\x0D])")
+CLOSING = re.compile(rb"[.,](?<=[a-z0-9].)(?![^\x20\x09-\x0D])")
 
 SEGMENTS = "shard int, first_token bigint, doc_ids array<{kind}>, ends array<bigint>, codes binary"
 
@@ -117,6 +119,10 @@ class WordEncoder:
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.word_end = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        for piece, n in self.tokenizer.get_vocab().items():
+            self.word_end[n] = bool(suffix) and piece.endswith(suffix)
         self.known: dict[bytes, int] = {}
         self.start = np.zeros(1, np.int64)
         self.ids = np.zeros(0, np.uint32)
@@ -124,19 +130,39 @@ class WordEncoder:
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[bytes]) -> None:
-        new = [w for w in dict.fromkeys(words) if w not in self.known]
-        if not new:
-            return
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, self.start, self.ids = {}, np.zeros(1, np.int64), np.zeros(0, np.uint32)
-            new = list(dict.fromkeys(words))
-        ids = self._encode([w.decode() for w in new])
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for word in ids for i in word), np.uint32, int(sizes.sum()))
-        self.start = np.concatenate([self.start, self.start[-1] + np.cumsum(sizes)])
-        self.ids = np.concatenate([self.ids, flat])
+    def _encode_words(self, words: list[bytes]) -> None:
+        """Remember the ids of new words.
+
+        Words of letters only are encoded in one go, as each of them ends with
+        the one piece that is marked as a word end.
+        """
+        texts = [w.decode() for w in words]
+        plain = [n for n, text in enumerate(texts) if text.isalpha()] if self.word_end.any() else []
+        ids = np.array(self._encode([" ".join([texts[n] for n in plain])])[0], np.uint32)
+        ends = np.flatnonzero(self.word_end[ids]) + 1
+        if len(ends) != len(plain):
+            plain, ids, ends = [], ids[:0], ends[:0]
+        single = set(plain)
+        other = [n for n in range(len(words)) if n not in single]
+        rest = self._encode([texts[n] for n in other])
+        sizes = np.fromiter(map(len, rest), np.int64, len(rest))
+        known = range(len(self.known), len(self.known) + len(words))
+        self.known.update(zip([words[n] for n in (*plain, *other)], known, strict=True))
+        self.start = np.concatenate([self.start, self.start[-1] + ends, self.start[-1] + len(ids) + np.cumsum(sizes)])
+        self.ids = np.concatenate([self.ids, ids, np.array([i for word in rest for i in word], np.uint32)])
+
+    def _rows(self, words: list[bytes]) -> np.ndarray:
+        """Where the ids of each word are kept; new words are learned first."""
+        rows = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(rows < 0).tolist()
+        if missing:
+            new = list(dict.fromkeys([words[n] for n in missing]))
+            if len(self.known) + len(new) > CACHED_WORDS and self.known:
+                self.known, self.start, self.ids = {}, np.zeros(1, np.int64), np.zeros(0, np.uint32)
+                return self._rows(words)
+            self._encode_words(new)
+            rows[missing] = [self.known[words[n]] for n in missing]
+        return rows
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each text."""
@@ -146,13 +172,12 @@ class WordEncoder:
                 whole[n] = self._encode([text.decode()])[0]
                 split.append([])
             else:
-                split.append(CLOSING.sub(rb" \1", text.lower()).split())
-        words = [w for ws in split for w in ws]
-        self._learn(words)
-        rows = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        sizes = self.start[rows + 1] - self.start[rows]
+                split.append(CLOSING.sub(rb" \g<0>", text.lower()).split())
+        rows = self._rows([w for words in split for w in words])
+        first = self.start[rows]
+        sizes = self.start[rows + 1] - first
         ends = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[np.repeat(self.start[rows] - ends[:-1], sizes) + np.arange(ends[-1])]
+        ids = self.ids[np.repeat(first - ends[:-1], sizes) + np.arange(ends[-1])]
         cuts = ends[np.cumsum([0, *map(len, split)])]
         return [np.array(whole[n], np.uint32) if n in whole else ids[a:b]
                 for n, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
@@ -192,8 +217,8 @@ def write_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = E
         doc_ids, parts, id_type = [], [], None
         for batch in batches:
             id_type = batch.schema.field("doc_id").type
-            for start in range(0, len(batch), 1000):
-                some = batch.slice(start, 1000)
+            for start in range(0, len(batch), DOCS_AT_ONCE):
+                some = batch.slice(start, DOCS_AT_ONCE)
                 shard = some.column("shard")[0].as_py()
                 texts = [t or b"" for t in some.column("text").cast(pa.binary()).to_pylist()]
                 for doc_id, ids in zip(some.column("doc_id").to_pylist(), encoder.encode(texts), strict=True):
@@ -208,7 +233,7 @@ def write_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = E
 
     (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
      .withColumn("shard", F.spark_partition_id()).mapInArrow(run, SEGMENTS.format(kind=kind))
-     .write.option("compression", "uncompressed").parquet(path))
+     .write.option("compression", "uncompressed").option("parquet.enable.dictionary", "false").parquet(path))
 
 
 def read_documents(segments: DataFrame) -> DataFrame:
