@@ -13,6 +13,20 @@ BLANKS = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+# Rows that go to a Python worker at once. Spark's default of 10,000 whole texts
+# takes hundreds of megabytes outside the heap, which executors do not give back.
+TEXTS_PER_BATCH = 1000
+
+
+def text_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, after lowering the session's batch size for Python workers."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    conf = docs.sparkSession.conf
+    if not 0 < int(conf.get(name)) <= TEXTS_PER_BATCH:
+        conf.set(name, str(TEXTS_PER_BATCH))
+    return docs
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and read it back.
 

@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.common import text_batches
 from ledgerlens.llm.fm_index import FMIndex
 
 PHRASE_WORDS = 10
@@ -151,7 +152,7 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = PHRASE_WORDS) -
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     span = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
-    found = docs.select("doc_id", "text", F.lit(0).cast("long").alias("n_words"),
+    found = text_batches(docs).select("doc_id", "text", F.lit(0).cast("long").alias("n_words"),
                         F.expr("cast(array() as array<struct<first: bigint, end: bigint>>)").alias("spans"),
                         F.expr("cast(array() as array<string>)").alias("items"))
 
@@ -210,7 +211,7 @@ def decontaminated(docs: DataFrame, items: DataFrame, size: int = PHRASE_WORDS)
                 yield batch.set_column(batch.schema.get_field_index("text"), "text", column)
         return run
 
-    out = docs
+    out = text_batches(docs)
     for phrases in phrase_blocks(items, size):
         out = out.mapInArrow(cut(docs.sparkSession.sparkContext.broadcast(phrases)), docs.schema)
     if "n_chars" in docs.columns:

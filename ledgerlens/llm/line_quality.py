@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.common import text_batches
+
 # Labelled documents that the model is fitted on, at most.
 TRAINING_DOCS = 3000
 FOLDS = 5
@@ -162,7 +164,7 @@ def trained(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_DOCS) ->
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([features.tobytes()], pa.binary()), pa.array([quality], pa.int32())], ["lines", "quality"])
 
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    rows = (text_batches(docs).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select("text", F.col("quality").cast("int").alias("quality"))
             .mapInArrow(run, "lines binary, quality int").orderBy("quality", "lines").collect())
     if not rows:
@@ -187,4 +189,4 @@ def quality_scores(docs: DataFrame, model: LineChain) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([some.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, score double")
+    return text_batches(docs).select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, score double")

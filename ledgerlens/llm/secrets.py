@@ -24,6 +24,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ledgerlens.llm.common import text_batches
+
 # Alternatives that are followed while literals are strung together.
 MAX_ALTERNATIVES = 64
 # Text whose trigrams are looked up at once.
@@ -179,5 +181,5 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, kind)], ["doc_id", "spans"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
+    return text_batches(docs).select("doc_id", "text").mapInArrow(
         run, f"doc_id {kind}, spans array<struct<kind: string, start: bigint, end: bigint>>")

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import staged
+from ledgerlens.llm.common import staged, text_batches
 from ledgerlens.llm.components import connected_components
 
 SEED = 42
@@ -55,7 +55,7 @@ def with_fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
                                              ["doc_id", "fingerprint"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, fingerprint bigint")
+    return text_batches(docs).select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, fingerprint bigint")
 
 
 def remainder(word: np.ndarray) -> np.ndarray:

@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ledgerlens.llm.common import text_batches
+
 END_ID = 1
 SEGMENT_TOKENS = 1 << 20
 MAGIC = b"DAC1"
@@ -231,7 +233,7 @@ def write_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = E
         if parts:
             yield segment(shard, first, doc_ids, parts, id_type)
 
-    (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    (text_batches(docs).select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
      .withColumn("shard", F.spark_partition_id()).mapInArrow(run, SEGMENTS.format(kind=kind))
      .write.option("compression", "uncompressed").option("parquet.enable.dictionary", "false").parquet(path))
 
