@@ -53,16 +53,23 @@ def month_start(ts) -> Column:
     return F.trunc(F.to_date(col(ts)), "month")
 
 
+def wall_clock_seconds(ts, fraction: bool = True) -> Column:
+    """Seconds of a time without zone since the start of 1970, as the clock
+    shows it; the session's time zone plays no part."""
+    t = col(ts)
+    second = F.extract(F.lit("SECOND"), t) if fraction else F.second(t)
+    days = F.date_diff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + second
+
+
 def seconds_between(start, end) -> Column:
     """Seconds from ``start`` to ``end`` with microseconds as fraction."""
-    return F.timestamp_diff("MICROSECOND", col(start), col(end)) / F.lit(1e6)
+    return (wall_clock_seconds(end) - wall_clock_seconds(start)).cast("double")
 
 
 def whole_seconds_between(start, end) -> Column:
     """Seconds between the two times after truncating both to the second."""
-    return F.timestamp_diff(
-        "SECOND", F.date_trunc("second", col(start)), F.date_trunc("second", col(end))
-    ).cast("double")
+    return (wall_clock_seconds(end, False) - wall_clock_seconds(start, False)).cast("double")
 
 
 def months_crossed(earlier, later) -> Column:

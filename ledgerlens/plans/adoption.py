@@ -439,46 +439,6 @@ pa AS (SELECT e.enrollment_id, e.account_id, e.product_slug, e.enrolled_at, u.fi
 
 PRODUCT_ACTIVITY_SQL = "WITH " + ACTIVITY_CTE + " SELECT * FROM pa"
 
-ACCOUNT_HEALTH_SIGNALS_SQL = "WITH " + ACTIVITY_CTE + """,
-sa AS (SELECT account_id FROM bank_accounts WHERE account_id IS NOT NULL),
-h AS (
-  SELECT sa.account_id, count(pa.enrollment_id) AS n,
-         count(DISTINCT pa.product_slug) AS products_enrolled,
-         count(DISTINCT pa.product_slug) FILTER (WHERE pa.is_active_30d) AS products_active_30d,
-         count(DISTINCT pa.product_slug) FILTER (WHERE pa.is_dormant) AS products_dormant,
-         count(DISTINCT pa.product_slug) FILTER (WHERE pa.product_slug IN
-           ('credit_card', 'treasury', 'working_capital_loan', 'venture_debt')) AS revenue_products_enrolled,
-         max(CASE WHEN pa.product_slug = 'checking' THEN 1 ELSE 0 END) AS c1,
-         max(CASE WHEN pa.product_slug = 'credit_card' THEN 1 ELSE 0 END) AS c2,
-         max(CASE WHEN pa.product_slug = 'treasury' THEN 1 ELSE 0 END) AS c3,
-         max(CASE WHEN pa.product_slug = 'working_capital_loan' THEN 1 ELSE 0 END) AS c4,
-         max(CASE WHEN pa.product_slug = 'bill_pay' THEN 1 ELSE 0 END) AS c5,
-         max(CASE WHEN pa.product_slug = 'invoicing' THEN 1 ELSE 0 END) AS c6,
-         sum(pa.total_volume_usd) AS lifetime_volume_usd, sum(pa.volume_last_30d_usd) AS volume_last_30d_usd,
-         avg(pa.days_enrollment_to_first_use) AS avg_days_to_first_use
-  FROM sa LEFT JOIN pa ON sa.account_id = pa.account_id GROUP BY sa.account_id),
-f AS (SELECT account_id,
-             CASE WHEN n > 0 THEN products_enrolled END AS products_enrolled,
-             CASE WHEN n > 0 THEN products_active_30d END AS products_active_30d,
-             CASE WHEN n > 0 THEN products_dormant END AS products_dormant,
-             CASE WHEN n > 0 THEN revenue_products_enrolled END AS revenue_products_enrolled,
-             CASE WHEN n > 0 THEN c1 END::INTEGER AS has_checking, CASE WHEN n > 0 THEN c2 END::INTEGER AS has_credit_card,
-             CASE WHEN n > 0 THEN c3 END::INTEGER AS has_treasury, CASE WHEN n > 0 THEN c4 END::INTEGER AS has_loan,
-             CASE WHEN n > 0 THEN c5 END::INTEGER AS has_bill_pay, CASE WHEN n > 0 THEN c6 END::INTEGER AS has_invoicing,
-             lifetime_volume_usd, volume_last_30d_usd, avg_days_to_first_use
-      FROM h)
-SELECT account_id, products_enrolled, products_active_30d, products_dormant, revenue_products_enrolled,
-       has_checking, has_credit_card, has_treasury, has_loan, has_bill_pay, has_invoicing,
-       (has_checking + has_credit_card + has_treasury + has_loan + has_bill_pay + has_invoicing)::INTEGER
-         AS product_breadth_score,
-       lifetime_volume_usd, volume_last_30d_usd, avg_days_to_first_use,
-       CASE WHEN has_checking = 1 AND has_credit_card = 0 THEN 'credit_card'
-            WHEN has_credit_card = 1 AND has_treasury = 0 AND volume_last_30d_usd > 10000 THEN 'treasury'
-            WHEN has_checking = 1 AND has_loan = 0 AND lifetime_volume_usd > 50000 THEN 'working_capital_loan'
-            WHEN has_checking = 1 AND has_bill_pay = 0 THEN 'bill_pay' END AS recommended_next_product
-FROM f
-"""
-
 COHORT_RETENTION_SQL = """
 WITH a AS (SELECT account_id, opened_at, lower(trim(industry_segment, ' ')) AS industry_segment,
                   date_trunc('month', opened_at)::DATE AS cohort_month

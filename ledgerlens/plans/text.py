@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IDF, Normalizer, StopWordsRemover
+from pyspark.ml.feature import HashingTF, IDF, Normalizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -105,21 +105,25 @@ def document_tfidf(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                                        (F.col("__w") / F.col("__norm")).alias("weight"))
 
 
-def quality_pipeline(vocab_size: int = 1 << 18, max_iter: int = 500) -> Pipeline:
-    """Tokens -> counts -> IDF -> unit length -> logistic regression."""
+def quality_pipeline(width: int = 1 << 18, max_iter: int = 100, penalty: float = 1e-4) -> Pipeline:
+    """Terms -> hashed counts -> IDF -> unit length -> penalised logistic regression.
+
+    Every term counts, in one of ``width`` places chosen by its hash, so no
+    vocabulary is gathered on the driver and none is cut off.
+    """
     return Pipeline(stages=[
-        CountVectorizer(inputCol="terms", outputCol="tf", vocabSize=vocab_size, minDF=1.0),
+        HashingTF(inputCol="terms", outputCol="tf", numFeatures=width),
         IDF(inputCol="tf", outputCol="tfidf"),
         Normalizer(inputCol="tfidf", outputCol="features", p=2.0),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.0),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=penalty),
     ])
 
 
 def document_quality_classifier(docs: DataFrame, labels: DataFrame, label_col: str = "quality") -> DataFrame:
     """Train on labelled documents' TF-IDF features; predict the rest.
 
-    Returns each unlabelled document's predicted label and class
-    probabilities. MLlib's IDF is ln((1 + N) / (1 + df)) without the +1 of
+    Returns each unlabelled document's predicted label, the probabilities of
+    the labels 0 and 1, and ``probabilities`` of all labels from 0 on. MLlib's IDF is ln((1 + N) / (1 + df)) without the +1 of
     the smoothed form, which changes weights but not which terms matter.
     """
     stop = english_stop_words()
@@ -134,7 +138,7 @@ def document_quality_classifier(docs: DataFrame, labels: DataFrame, label_col: s
     pred = model.transform(test)
     prob = vector_to_array("probability")
     return pred.select("doc_id", F.col("prediction").cast("int").alias("predicted_quality"),
-                       prob[0].alias("prob_0"), prob[1].alias("prob_1"))
+                       prob[0].alias("prob_0"), prob[1].alias("prob_1"), prob.alias("probabilities"))
 
 
 # --------------------------------------------------------------------------

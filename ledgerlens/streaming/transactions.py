@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from ledgerlens.functions.exprs import wall_clock_seconds
+
 from ledgerlens.sources.tables import CARD_TRANSACTION_SCHEMA
 
 
@@ -65,8 +67,13 @@ def _event_time(stream: DataFrame, lateness: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def downgrade_window_counts(stream: DataFrame, lateness: str = "14 days") -> DataFrame:
-    """Running per-day counts of rows and downgraded rows by event time."""
-    ev = _event_time(stream, lateness)
+    """Running per-day counts of rows and downgraded rows by event time.
+
+    Windows are aligned to UTC, so the clock time of a transaction is read as
+    UTC; days then begin at midnight in every session time zone.
+    """
+    ev = (stream.withColumn("event_time", F.timestamp_seconds(wall_clock_seconds("transaction_date")))
+          .withWatermark("event_time", lateness))
     return ev.groupBy(F.window("event_time", "1 day")).agg(
         F.count(F.lit(1)).alias("txn_count"),
         F.count(F.when(F.col("qualification_status") == "downgraded", True)).alias("downgraded_count"))
@@ -79,8 +86,10 @@ def write_window_updates(counts: DataFrame, path: str, checkpoint: str):
     never duplicate a version.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-                      F.col("window.end").cast("timestamp_ntz").alias("window_end"),
+        def clock(edge: str):
+            return F.expr(f"timestamp_ntz'1970-01-01' + make_dt_interval(0, 0, 0, unix_seconds(window.{edge}))")
+
+        (batch.select(clock("start").alias("window_start"), clock("end").alias("window_end"),
                       "txn_count", "downgraded_count")
          .write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}"))
 
