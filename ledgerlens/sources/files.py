@@ -33,24 +33,27 @@ def file_date(pattern: str = FILE_DATE_PATTERN) -> F.Column:
 def count_csv_fields(line) -> F.Column:
     """Number of comma-separated fields of a raw line, ignoring commas inside quotes."""
     unquoted = F.regexp_replace(line, r'"([^"]|"")*"', "")
-    return F.size(F.split(unquoted, ",", -1))
+    return F.when(line.isNotNull(), F.size(F.split(unquoted, ",", -1)))
 
 
-EXTRA_FIELD = "_extra_field"
+FIELD_COUNT = "_field_count"
 
 
 def read_csv_text(spark: SparkSession, path: str, names: list[str], header: bool = True) -> DataFrame:
-    """Read CSV files as text fields named ``names`` plus ``_extra_field``,
-    which is non-NULL exactly when a line has more fields than ``names``.
+    """Read CSV files as text fields named ``names`` plus ``_field_count``,
+    the number of fields that the line has, however many there are.
 
-    Empty fields stay empty strings (not NULL), values keep their spaces,
-    and quoting follows the CSV rules. Adds ``_source_file``.
+    Values keep their spaces, and quoting follows the CSV rules. The reader
+    hands over the whole line where it has more or fewer fields than
+    ``names``; those are counted there. Adds ``_source_file``.
     """
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names + [EXTRA_FIELD]])
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in [*names, "_odd_line"]])
     return (spark.read.schema(schema).option("header", str(header).lower()).option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", "_odd_line").option("columnPruning", "false")
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .option("nullValue", "\u0000").option("emptyValue", "").csv(path)
-            .withColumn("_source_file", F.col("_metadata.file_name")))
+            .withColumn(FIELD_COUNT, F.coalesce(count_csv_fields(F.col("_odd_line")), F.lit(len(names))))
+            .drop("_odd_line").withColumn("_source_file", F.col("_metadata.file_name")))
 
 
 def read_csv_strict(spark: SparkSession, path: str, schema: T.StructType,
@@ -63,7 +66,7 @@ def read_csv_strict(spark: SparkSession, path: str, schema: T.StructType,
     failing the job. Adds ``_source_file``.
     """
     raw = read_csv_text(spark, path, [f.name for f in schema.fields])
-    kept = raw.where(F.col(EXTRA_FIELD).isNull())
+    kept = raw.where(F.col(FIELD_COUNT) <= len(schema.fields))
     cols = []
     for f in schema.fields:
         c = F.col(f.name)

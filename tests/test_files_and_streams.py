@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.plans import compliance, payments
 from ledgerlens.sources import files
-from ledgerlens.sources.tables import CARD_TRANSACTION_SCHEMA, MERCHANT_SCHEMA
+from ledgerlens.sources.tables import CARD_TRANSACTION_SCHEMA, MERCHANT_SCHEMA, card_transactions
 from ledgerlens.streaming import transactions as st
+from tests.conftest import data_dir
 
 HEADER = ",".join(f.name for f in CARD_TRANSACTION_SCHEMA.fields)
 
@@ -158,3 +159,40 @@ def test_stream_duplicates_equal_batch_after_restart(spark):
     got = sorted(tuple(r) for r in st.read_duplicate_alerts(spark, os.path.join(root, "out")).collect())
     want = sorted(tuple(r) for r in payments.duplicate_transactions(df).collect())
     assert want and got == want
+
+
+def test_over_long_lines_wide_headers_and_corrected_files(spark):
+    """File contents are made up for the test."""
+    landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="landed-")
+    names = [f.name for f in CARD_TRANSACTION_SCHEMA.fields]
+
+    def line(key, amount="10.00", extra=""):
+        values = {"transaction_id": key, "card_number_hash": "c", "issuer_id": "i", "acquirer_id": "a", "merchant_id": "m",
+                  "transaction_date": "2024-01-02 10:00:00", "settlement_date": "2024-01-03", "amount_usd": amount,
+                  "card_type": "consumer_credit", "entry_mode": "chip", "interchange_amount_usd": "0.10"}
+        return ",".join(values.get(n, "") for n in names) + extra
+
+    def land(*lines):
+        with open(os.path.join(landing, "settlement_2024-01-03.csv"), "w") as file:
+            file.write("\n".join([",".join(names), *lines]) + "\n")
+        compliance.ingest_settlement_files(spark, landing, os.path.join(out, "v"), os.path.join(out, "q"))
+        return [sorted(r[0] for r in spark.read.parquet(os.path.join(out, t)).select("transaction_id").collect())
+                for t in ("v", "q")]
+
+    assert land(line("t1"), line("t2", extra=","), line("t3", extra=",x"), line("t4", amount="")) == [["t1"], ["t4"]]
+    assert land(line("t1"), line("t4")) == [["t1", "t4"], []]
+    wide = tempfile.mkdtemp(prefix="wide-")
+    with open(os.path.join(wide, "settlement_2024-01-04.csv"), "w") as file:
+        file.write(",".join(["transaction_id", *(f"c{n}" for n in range(69))]) + "\n")
+    assert compliance.settlement_file_checks(spark, wide).first()["header_columns"] == 70
+
+
+def test_monitor_runs_no_check_for_a_date_without_data(spark):
+    out = tempfile.mkdtemp(prefix="monitor-")
+    txns = card_transactions(spark, data_dir("sf0.001"))
+    day = txns.selectExpr("max(settlement_date)").first()[0]
+    compliance.monitor_run(spark, txns, day, out)
+    missing = compliance.monitor_run(spark, txns, date(2031, 1, 1), out).first()
+    assert (missing["data_landed"], missing["escalation"]) == (False, "NO_DATA")
+    assert spark.read.parquet(os.path.join(out, "variance_flags")).select("run_date").distinct().count() == 1
+    assert spark.read.parquet(os.path.join(out, "daily_summary")).count() == 2
