@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerlens.functions.exprs import seconds_between, whole_seconds_between
-from ledgerlens.plans import ledger, text
+from ledgerlens.plans import ledger, payments, text
 
 
 def test_a_planted_spike_is_flagged_and_a_flat_series_is_not(spark):
@@ -40,3 +40,15 @@ def test_the_classifier_returns_every_class(spark):
     for row in text.document_quality_classifier(docs, labels).collect():
         assert row.predicted_quality == row.doc_id % 3
         assert len(row.probabilities) == 3 and sum(row.probabilities) == pytest.approx(1)
+
+
+def test_category_changes_are_counted_on_the_last_extract_of_a_month(spark):
+    months = [date(2024, 1, 1), date(2024, 2, 1)]
+    rows = [(f"{m}{n}", m, "A", "5411" if n == 0 or m != "m1" else "5999", month, datetime(2024, 3, 1))
+            for m in ("m1", "m2") for n, month in enumerate(months)]
+    rows.append(("again", "m2", "A", "5812", months[1], datetime(2024, 3, 2)))
+    rows.append(("first", "m2", "A", "1111", months[0], datetime(2024, 2, 1)))
+    frame = spark.createDataFrame(
+        rows, "snapshot_id string, merchant_id string, acquirer_id string, mcc string, snapshot_month date, extracted_at timestamp_ntz")
+    found = payments.category_migration(payments.latest_extracts(frame)).orderBy("month").collect()
+    assert [(r.merchants, r.changed_merchants, r.alert) for r in found] == [(2, 0, False), (2, 2, True)]
