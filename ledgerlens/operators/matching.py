@@ -1,6 +1,7 @@
 """Nearest-score matching without pairing every treated row with every control.
 
-Scores are cut into ``buckets`` equal-width ranges. Within a bucket, each
+Scores are cut into up to ``buckets`` ranges that hold about equally many
+distinct control scores, so crowded scores spread over many ranges. Within a bucket, each
 treated row finds its nearest lower and upper control with two windows over
 (bucket, score). A bucket with no control below or above inherits the
 nearest control of the neighbouring non-empty buckets from a per-bucket
@@ -12,28 +13,26 @@ or above it.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.sources.tables import attach_row
-
 
 def nearest_match(treated: DataFrame, controls: DataFrame, key: str, score: str,
                   buckets: int = 1024) -> DataFrame:
     """For each treated row, the control with the nearest ``score``.
 
-    Controls may be reused; ties go to the smaller ``key``. Returns
+    Controls may be reused; ties go to the smaller ``key``; rows without a
+    score have no match. Returns
     ``key, treated_score, control_key, control_score, distance``.
     """
     # equal control scores: the smallest key represents them
     c = controls.groupBy(F.col(score).alias("s")).agg(F.min(key).alias("id"))
     t = treated.select(F.col(key).alias("id"), F.col(score).alias("s"))
-    bounds = c.agg(F.min("s").alias("__lo"), F.max("s").alias("__hi"))
-    span = F.greatest(F.col("__hi") - F.col("__lo"), F.lit(1e-300))
-    bucket = F.least(F.greatest(F.floor((F.col("s") - F.col("__lo")) / span * buckets), F.lit(-1)),
-                     F.lit(buckets)).cast("int")
-    allrows = attach_row(c.withColumn("kind", F.lit(0)).unionByName(t.withColumn("kind", F.lit(1))), bounds)
-    allrows = allrows.withColumn("b", bucket).drop("__lo", "__hi")
+    # at most ``buckets`` numbers; their precision moves the edges, not the matches
+    edges = sorted(set(c.approxQuantile("s", [n / buckets for n in range(1, buckets)], 0.25 / buckets))) or [0.0]
+    cut = Bucketizer(splits=[float("-inf"), *edges, float("inf")], inputCol="s", outputCol="b", handleInvalid="skip")
+    allrows = cut.transform(c.withColumn("kind", F.lit(0)).unionByName(t.withColumn("kind", F.lit(1))))
     ctrl = F.when(F.col("kind") == 0, F.struct("s", "id"))
     below = Window.partitionBy("b").orderBy("s", "kind").rowsBetween(Window.unboundedPreceding, 0)
     above = Window.partitionBy("b").orderBy("s", F.desc("kind")).rowsBetween(0, Window.unboundedFollowing)

@@ -125,20 +125,22 @@ def merge_partitions(spark: SparkSession, updates: DataFrame, path: str, staging
     """Merge ``updates`` into the Parquet table at ``path`` on ``keys``.
 
     Only the partitions touched by ``updates`` are read, merged (matches
-    replaced, new keys inserted) and rewritten; the merged partitions are
-    first written to ``staging`` because a job cannot overwrite the files it
-    reads. New columns in ``updates`` widen the table schema (other
+    replaced, new keys inserted) and rewritten. ``updates`` are computed once
+    and kept under ``staging``, as are the merged partitions, because a job
+    cannot overwrite the files it reads. New columns in ``updates`` widen the table schema (other
     partitions read them as NULL). Assumes one writer at a time.
     """
-    merged = updates
+    new, both = os.path.join(staging, "updates"), os.path.join(staging, "merged")
+    updates.write.mode("overwrite").parquet(new)
+    merged = updates = spark.read.parquet(new)
     if path_exists(spark, path):
         current = spark.read.option("mergeSchema", "true").parquet(path)
         touched = updates.select(partition).distinct()
         kept = (current.join(F.broadcast(touched), partition, "left_semi")
                 .join(updates.select(*keys), keys, "left_anti"))
         merged = kept.unionByName(updates, allowMissingColumns=True)
-    write_partitioned(merged, staging, partition, sort)
-    staged = spark.read.option("mergeSchema", "true").parquet(staging)
+    write_partitioned(merged, both, partition, sort)
+    staged = spark.read.option("mergeSchema", "true").parquet(both)
     write_partitioned(staged, path, partition, sort)
 
 

@@ -26,6 +26,15 @@ def test_class_quotas(spark, n, sizes, expected):
     assert sample.select("id").distinct().count() == min(n, len(rows))
 
 
+def test_nearly_equal_scores_still_find_their_nearest_match(spark):
+    # one far score would leave all others in a single range of equal width
+    controls = [(f"c{n:03}", 0.5 + n * 1e-9) for n in range(200)] + [("far", 1.0)]
+    treated = [(f"t{n:03}", 0.5 + (n + 0.2) * 1e-9) for n in range(200)] + [("none", None)]
+    c, t = (spark.createDataFrame(rows, "k string, s double") for rows in (controls, treated))
+    found = {r.k: r.control_key for r in nearest_match(t, c, "k", "s", buckets=16).collect()}
+    assert found == {f"t{n:03}": f"c{n:03}" for n in range(200)}
+
+
 def test_nearest_match_equals_brute_force_with_ties(spark):
     rng = random.Random(5)
     controls = [(f"c{i:03d}", round(rng.random(), 2)) for i in range(80)]

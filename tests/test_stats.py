@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import dist
 from ledgerlens.operators import stats
-from ledgerlens.operators.tables import quantiles
+from ledgerlens.operators.frames import exact_quantiles
 
 
 def one(df):
@@ -192,5 +192,20 @@ def test_paired_and_proportion_tests(spark):
 
 def test_exact_quantiles_interpolate(spark):
     df = spark.createDataFrame([("a", 300.0), ("a", 360.0), ("b", 250.0), ("b", 500.0)], "g string, v double")
-    out = {r.g: r.q_0_9 for r in quantiles(df, ["g"], "v", [0.9]).collect()}
+    out = {r.g: r.q_0_9 for r in exact_quantiles(df, ["g"], "v", [0.9]).collect()}
     assert out == {"a": pytest.approx(354.0), "b": pytest.approx(475.0)}
+
+
+def test_exact_quantiles_of_few_distinct_values_move_no_raw_rows(spark):
+    df = spark.range(300_000).selectExpr("id % 2 AS g", "CAST(id % 7 % 3 AS DOUBLE) AS v")
+    probs = [0.1, 0.5, 0.9]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        found = exact_quantiles(df, ["g"], "v", probs, names=["a", "b", "c"])
+        # the brackets go to the rows, which are not shuffled on the group
+        assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    want = df.groupBy("g").agg(*(F.percentile("v", p) for p in probs))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, want.collect()))
