@@ -47,13 +47,13 @@ class Phrases:
     has none.
     """
 
-    def __init__(self, items: list[tuple[str, bytes | None]], size: int):
+    def __init__(self, items: list[tuple[str | None, bytes | None]], size: int):
         self.words: dict[bytes, int] = {}
         owners: dict[tuple[int, ...], set[str]] = {}
         for item, text in items:
             numbers = [self.words.setdefault(w, len(self.words) + 1) for w in words_of(text)]
             for start in range(max(len(numbers) - size, 0) + 1 if numbers else 0):
-                owners.setdefault(tuple(numbers[start:start + size]), set()).add(item)
+                owners.setdefault(tuple(numbers[start:start + size]), set()).update({item} - {None})
         self.owners = list(owners.values())
         self.lengths = np.array([len(p) for p in owners], np.int64)
         self.shortest = int(self.lengths.min(initial=size))
@@ -122,7 +122,7 @@ def phrase_blocks(items: DataFrame, size: int) -> Iterator[Phrases]:
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         rows = part.select(F.col("item_id").cast("string"), F.encode("text", "UTF-8")).toLocalIterator()
-        yield Phrases([(str(i), bytes(t) if t is not None else None) for i, t in rows], size)
+        yield Phrases([(i, bytes(t) if t is not None else None) for i, t in rows], size)
 
 
 def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +148,8 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = PHRASE_WORDS) -
         One row per input row: ``doc_id``, ``n_words``, ``spans`` (merged
         word ranges, end exclusive) and ``items`` (ids as strings, sorted).
         NULL and empty texts have no words; repeated rows get equal results;
-        an empty benchmark finds nothing.
+        an empty benchmark finds nothing. An item without an id marks words
+        like any other but is not listed.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     span = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))

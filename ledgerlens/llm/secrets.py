@@ -56,7 +56,8 @@ RULES = (
     Rule("code_host", r"(?:ghp|gho|ghu|ghs|ghr)_[A-Za-z0-9]{36,}"),
     Rule("chat_bot", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),
-    Rule("url_login", r"[a-z]+://[A-Za-z0-9._%-]+:[A-Za-z0-9._%!-]+@[A-Za-z0-9.-]+"),
+    # starting only where letters start keeps the time linear on long runs of them
+    Rule("url_login", r"(?<![a-z])[a-z]+://[A-Za-z0-9._%-]+:[A-Za-z0-9._%!-]+@[A-Za-z0-9.-]+"),
 )
 
 

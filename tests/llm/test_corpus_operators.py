@@ -177,7 +177,8 @@ def test_line_model_tells_junk_on_held_out_documents(spark, docs, empty):
 def test_secrets_are_found_where_full_search_finds_them(spark, empty):
     # credentials made up for the test
     texts = ['é PassWord = "hunter2hunter2"', "token: abc", "x AKIA" + "Q7" * 8 + " y", "ab" * 12, None, "", "api_key:=", "apikey='k1k1k1k1'",
-             "-----BEGIN RSA PRIVATE KEY-----", "db://me:pw@host", "the secret token:abcdefgh"]
+             "-----BEGIN RSA PRIVATE KEY-----", "db://me:pw@host", "the secret token:abcdefgh",
+             "x" * 300_000 + " db://me:pw@host"]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     for n, row in by_id(secrets.find_secrets(frame)).items():
         expected = sorted((m.start(), k, m.end()) for k, rule in enumerate(secrets.RULES)
@@ -210,6 +211,8 @@ def test_benchmark_passages_are_found_and_cut(docs, items, empty, monkeypatch):
     assert by_id(decontaminate.contamination(docs, items)) == found
     assert decontaminate.contamination(docs, items.where("false")).where("size(spans) > 0").count() == 0
     assert decontaminate.contamination(empty, items).count() == 0
+    nameless = by_id(decontaminate.contamination(docs, items.where("item_id = 1").selectExpr("CAST(NULL AS LONG) AS item_id", "text")))
+    assert nameless[8]["spans"] == found[8]["spans"] and nameless[8]["items"] == []
 
 
 def test_pipeline_keeps_columns_until_the_last_stage(spark, docs, items, tmp_path):
