@@ -46,16 +46,18 @@ def fingerprint(text: bytes | None, shingle: int) -> int:
 
 
 def with_fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (its 64 bits as a long) of every row."""
+    """``doc_id``, ``text_hash`` and ``fingerprint`` (its 64 bits as a long) of every row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).cast(pa.binary())
+            texts = batch.column("text").cast(pa.binary())
             prints = [fingerprint(t.as_py(), shingle) for t in texts]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.int64())],
-                                             ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(prints, pa.int64())],
+                ["doc_id", "text_hash", "fingerprint"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return text_batches(docs).select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, fingerprint bigint")
+    return (text_batches(docs).select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+            .mapInArrow(run, f"doc_id {kind}, text_hash bigint, fingerprint bigint"))
 
 
 def remainder(word: np.ndarray) -> np.ndarray:
@@ -102,8 +104,7 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Pairs ``a``, ``b`` of distinct fingerprints that differ in few bits.
 
     Args:
-        prints: one row per distinct ``fingerprint`` with the ``node`` that
-            stands for it.
+        prints: one row per distinct ``fingerprint``.
         max_bits: 0, 1 or 2; the keys promise no more.
     """
     if not 0 <= max_bits <= MAX_BITS:
@@ -114,16 +115,27 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         for batch in batches:
             keys, rows = lookup_keys(batch.column("fingerprint").to_numpy(), table, used)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys), batch.column("node").take(pa.array(rows)),
-                 batch.column("fingerprint").take(pa.array(rows))], ["key", "node", "fingerprint"])
+                [pa.array(keys), batch.column("fingerprint").take(pa.array(rows))], ["key", "fingerprint"])
 
-    kind = prints.schema["node"].dataType.simpleString()
-    keyed = staged(prints.select("node", "fingerprint")
-                   .mapInArrow(run, f"key bigint, node {kind}, fingerprint bigint"), "simhash-keys")
+    keyed = staged(prints.select("fingerprint").mapInArrow(run, "key bigint, fingerprint bigint"), "simhash-keys")
     left, right = keyed.alias("l"), keyed.alias("r")
     close = F.bit_count(F.col("l.fingerprint").bitwiseXOR(F.col("r.fingerprint"))) <= max_bits
-    return (left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.node") < F.col("r.node")) & close)
-            .select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct())
+    return (left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.fingerprint") < F.col("r.fingerprint")) & close)
+            .select(F.col("l.fingerprint").alias("a"), F.col("r.fingerprint").alias("b")).distinct())
+
+
+def _first_rows(prints: DataFrame, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The group of every fingerprint, and the first row of every group.
+
+    A group is named by its smallest fingerprint, so it does not depend on
+    ids. Rows are ordered by ``doc_id``, NULL last, then by ``text_hash``.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash")
+    nodes = staged(prints.groupBy("fingerprint").agg(F.min(row).alias("first")), "fingerprint-nodes")
+    linked = connected_components(near_links(nodes, max_bits)).withColumnRenamed("node", "fingerprint")
+    grouped = nodes.join(linked, "fingerprint", "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("group"))
+    return grouped.select("fingerprint", "group"), grouped.groupBy("group").agg(F.min("first").alias("first"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
@@ -139,16 +151,15 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = MAX
         ``component_id``, the smallest ``doc_id`` of the group. Documents
         without words (NULL, empty or blank texts) share fingerprint 0 and
         so a group. Repeated rows fall into one group. A NULL ``doc_id``
-        counts as larger than every other one.
+        counts as larger than every other one, so groups in which no row has
+        an id have a NULL ``component_id``.
 
     Copies share a fingerprint and are represented by one node, so a group of
     copies costs no more than a single document in the search for links.
     """
     prints = staged(with_fingerprints(docs, shingle), "fingerprints")
-    nodes = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprint-nodes")
-    groups = connected_components(near_links(nodes.where("node is not null"), max_bits))
-    smallest = nodes.join(groups, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id"))
+    groups, first = _first_rows(prints, max_bits)
+    smallest = groups.join(first, "group").select("fingerprint", F.col("first.doc_id").alias("component_id"))
     return prints.join(smallest, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
@@ -159,12 +170,19 @@ def hex_digits(fingerprint: Column) -> Column:
 def keep_one_of_each_group(docs: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
     """Keep the document with the smallest id of every near-duplicate group.
 
-    Returns the columns of ``docs``. Repeated rows of a kept id are reduced
-    to one; rows without an id are dropped when their group has one with an
-    id, and kept otherwise.
+    Returns the columns of ``docs``. Of different texts under one id, or
+    without an id, each group keeps its own: the one with the smallest hash.
+    Repeated rows of a kept document are reduced to one; rows without an id
+    are dropped when their group has one with an id.
     """
-    groups = staged(near_duplicate_groups(docs, shingle, max_bits), "near-duplicates")
-    keep = groups.where("doc_id <=> component_id").select("doc_id")
-    kept = docs.join(keep.distinct(), docs["doc_id"].eqNullSafe(keep["doc_id"]), "left_semi")
-    rows, ids = keep.agg(F.count("*"), F.count_distinct(F.struct("doc_id"))).first()
-    return kept if rows == ids else kept.dropDuplicates(["doc_id"])
+    prints = staged(with_fingerprints(docs, shingle), "fingerprints")
+    _, first = _first_rows(prints, max_bits)
+    keep = staged(first.select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash")),
+                  "near-duplicates")
+
+    def chosen(rows: DataFrame, text_hash: Column) -> DataFrame:
+        return rows.join(keep, rows["doc_id"].eqNullSafe(keep["kept_id"]) & (text_hash == keep["kept_hash"]), "left_semi")
+
+    kept = chosen(docs, F.xxhash64(docs["text"]))
+    repeated = chosen(prints, prints["text_hash"]).count() > keep.count()
+    return kept.dropDuplicates(["doc_id", "text"]) if repeated else kept

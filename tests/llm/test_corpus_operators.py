@@ -137,6 +137,16 @@ def test_near_duplicate_groups_and_components(spark, docs, empty):
     assert found == {**{n: 0 for n in range(1, 41)}, 60: 50}
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_unrelated_texts_with_no_id_or_one_id_stay_apart(spark, doc_id):
+    texts = [" ".join(invented_words(80, 200 + n)) for n in range(20)]
+    rows = [(doc_id, t) for t in [*texts, *texts[:3], None, ""]] + [(3, texts[4]), (9, texts[5])]
+    kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(r["text"] for r in kept if r["text"]) == sorted(texts) and len(kept) == 21
+    ids = {r["text"]: r["doc_id"] for r in kept}
+    assert ids[texts[4]] == 3 and ids[texts[5]] == (doc_id or 9) and ids[texts[6]] == doc_id
+
+
 def test_unigram_counts_equal_the_tokenizer_library(docs, empty):
     scores = unigram_counts.zipf_scores(os.path.join(TOKENIZERS, "piece_bpe_32k.model"))
     least = min(scores.values())
