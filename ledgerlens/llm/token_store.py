@@ -38,7 +38,7 @@ CACHED_WORDS = 1_500_000
 DOCS_AT_ONCE = 500
 
 # A full stop or comma that ends a word after an ASCII letter or digit.
-CLOSING = re.compile(rb"[.,](?<=[a-z0-9].)(?![^\x20\x09-\x0D])")
+CLOSING = re.compile(rb"[.,](?<=[A-Za-z0-9].)(?![^\x20\x09-\x0D])")
 
 SEGMENTS = "shard int, first_token bigint, doc_ids array<{kind}>, ends array<bigint>, codes binary"
 
@@ -108,14 +108,23 @@ class Codes:
         return out
 
 
+def split_words(text: bytes) -> list[bytes]:
+    """The words of a text, ASCII ones in lower case, and closing marks apart."""
+    if text.isascii():
+        return CLOSING.sub(rb" \g<0>", text.lower()).split()
+    return [w.lower() if w.isascii() else w for w in CLOSING.sub(rb" \g<0>", text).split()]
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers their ids.
 
     The vocabularies it is for never join characters across white space, so
     the ids of a text are those of its words in a row. They also fold case and
-    keep a mark after a letter apart, so words are looked up in lower case and
-    without a closing full stop or comma. Texts that may hold special tokens
-    are left to the tokenizer as a whole.
+    keep a full stop or comma after a letter apart, so words are looked up
+    without a closing one, and ASCII words in lower case. Other words are looked
+    up as written: characters are composed before case is folded, and some
+    letters have a composed form in lower case only. Texts that may hold
+    special tokens are left to the tokenizer as a whole.
     """
 
     def __init__(self, definition: str):
@@ -174,7 +183,7 @@ class WordEncoder:
                 whole[n] = self._encode([text.decode()])[0]
                 split.append([])
             else:
-                split.append(CLOSING.sub(rb" \g<0>", text.lower()).split())
+                split.append(split_words(text))
         rows = self._rows([w for words in split for w in words])
         first = self.start[rows]
         sizes = self.start[rows + 1] - first

@@ -38,7 +38,8 @@ def invented_words(n, seed=0):
 
 PASSAGE = " ".join(invented_words(60, 99))
 TEXTS = [
-    None, "", " \n\t", "one", "Éa ñu. É", " ".join(invented_words(80, 1)) + ".", " ".join(invented_words(80, 1)) + ".",
+    None, "", " \n\t", "one", "Éa ñu. É H\u0331a. J\u030C T\u0308 W\u030A Y\u030A",
+    " ".join(invented_words(80, 1)) + ".", " ".join(invented_words(80, 1)) + ".",
     " ".join(invented_words(80, 1)) + " more.", "start of a\n" + PASSAGE + "\nend", "other\n" + PASSAGE + "\nlast line",
     "la la la " * 40, "x" * 5000, " ".join(invented_words(20_000, 2)), "á <|endoftext|> Don't, 1999.!", "same\nsame\nsame",
 ]
