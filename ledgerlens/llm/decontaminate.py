@@ -18,10 +18,11 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import text_batches
+from ledgerlens.llm.common import staged, text_batches
 from ledgerlens.llm.fm_index import FMIndex
 
 PHRASE_WORDS = 10
@@ -29,6 +30,7 @@ PHRASE_WORDS = 10
 BLOCK_ITEMS = 100_000
 # Text that goes into one index, about; a document is never divided.
 SHARD_BYTES = 8_000_000
+NO_SPANS = "cast(array() as array<struct<first: bigint, end: bigint>>)"
 
 # ASCII letters and digits and everything beyond ASCII make words. All else
 # becomes a space, and A-Z lower case.
@@ -152,9 +154,8 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = PHRASE_WORDS) -
         like any other but is not listed.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    span = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
     found = text_batches(docs).select("doc_id", "text", F.lit(0).cast("long").alias("n_words"),
-                        F.expr("cast(array() as array<struct<first: bigint, end: bigint>>)").alias("spans"),
+                        F.expr(NO_SPANS).alias("spans"),
                         F.expr("cast(array() as array<string>)").alias("items"))
 
     def search(phrases):
@@ -165,11 +166,11 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = PHRASE_WORDS) -
                 earlier = zip(batch.column("spans").to_pylist(), batch.column("items").to_pylist(), strict=True)
                 for (n, new, names), (old, known) in zip(phrases.value.find(texts), earlier, strict=True):
                     sizes.append(n)
-                    spans.append(merged([*new, *((s["first"], s["end"]) for s in old)]))
+                    spans.append(merged([*new, *pairs(old)]))
                     ids.append(sorted(names.union(known)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), batch.column("text"), pa.array(sizes, pa.int64()),
-                     pa.array([[{"first": a, "end": b} for a, b in s] for s in spans], span),
+                     span_column(spans),
                      pa.array(ids, pa.list_(pa.string()))], ["doc_id", "text", "n_words", "spans", "items"])
         return run
 
@@ -180,6 +181,20 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = PHRASE_WORDS) -
     return found.drop("text")
 
 
+def pairs(spans: list[dict[str, int]]) -> list[tuple[int, int]]:
+    return [(s["first"], s["end"]) for s in spans]
+
+
+def span_column(spans: list[list[tuple[int, int]]]) -> pa.Array:
+    kind = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
+    return pa.array([[{"first": a, "end": b} for a, b in s] for s in spans], kind)
+
+
+def replaced(batch: pa.RecordBatch, name: str, column: pa.Array) -> pa.RecordBatch:
+    at = batch.schema.get_field_index(name)
+    return batch.set_column(at, name, column.cast(batch.schema.field(at).type))
+
+
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     out: list[tuple[int, int]] = []
     for a, b in sorted(spans):
@@ -190,6 +205,43 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+def _cut_by_blocks(docs: DataFrame, blocks: list[Broadcast]) -> DataFrame:
+    """Cut what the phrases of any block cover, again and again.
+
+    The spans of all blocks are collected before a text is cut, so the result
+    does not depend on how the items are divided. Texts that were cut take
+    another pass, the others are finished.
+    """
+    marks = "_".join([*docs.columns, "spans"])  # longer than any column's name, so none has it
+
+    def mark(phrases):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in shards(batches):
+                found = phrases.value.find(batch.column("text").cast(pa.binary()).to_pylist())
+                yield replaced(batch, marks, span_column(
+                    [merged([*new, *pairs(old)])
+                     for (_, new, _), old in zip(found, batch.column(marks).to_pylist(), strict=True)]))
+        return run
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text").cast(pa.binary()).to_pylist()
+            spans = batch.column(marks).to_pylist()
+            yield replaced(batch, "text", pa.array(
+                [without_spans(t, pairs(s)) if s else t for t, s in zip(texts, spans, strict=True)], pa.binary()))
+
+    finished, rest = None, docs
+    while finished is None or not rest.isEmpty():
+        rest = rest.withColumn(marks, F.expr(NO_SPANS))
+        schema = rest.schema
+        for phrases in blocks:
+            rest = rest.mapInArrow(mark(phrases), schema)
+        passed = staged(rest.mapInArrow(cut, schema), "decontaminated")
+        clean = passed.where(F.size(marks) == 0).drop(marks)
+        finished, rest = clean if finished is None else finished.unionByName(clean), passed.where(F.size(marks) > 0)
+    return finished
+
+
 def decontaminated(docs: DataFrame, items: DataFrame, size: int = PHRASE_WORDS) -> DataFrame:
     """``docs`` with benchmark passages cut out of their texts.
 
@@ -208,13 +260,14 @@ def decontaminated(docs: DataFrame, items: DataFrame, size: int = PHRASE_WORDS)
                     for n, spans in hits:
                         texts[n] = without_spans(texts[n], spans)
                     todo = [n for n, _ in hits]
-                column = pa.array(texts, pa.binary()).cast(batch.schema.field("text").type)
-                yield batch.set_column(batch.schema.get_field_index("text"), "text", column)
+                yield replaced(batch, "text", pa.array(texts, pa.binary()))
         return run
 
-    out = text_batches(docs)
-    for phrases in phrase_blocks(items, size):
-        out = out.mapInArrow(cut(docs.sparkSession.sparkContext.broadcast(phrases)), docs.schema)
+    blocks = [docs.sparkSession.sparkContext.broadcast(phrases) for phrases in phrase_blocks(items, size)]
+    if len(blocks) == 1:
+        out = text_batches(docs).mapInArrow(cut(blocks[0]), docs.schema)
+    else:
+        out = _cut_by_blocks(text_batches(docs), blocks)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out

@@ -226,6 +226,20 @@ def test_benchmark_passages_are_found_and_cut(docs, items, empty, monkeypatch):
     assert nameless[8]["spans"] == found[8]["spans"] and nameless[8]["items"] == []
 
 
+def test_cutting_does_not_depend_on_the_blocks(spark, monkeypatch):
+    words = invented_words(80, 5)
+    phrases = [words[n:n + 10] for n in range(0, 80, 10)]
+    overlapping = [words[n:n + 10] for n in range(5, 70, 10)]
+    items = spark.createDataFrame([(n, " ".join(p)) for n, p in enumerate(phrases + overlapping)], "item_id long, text string")
+    texts = [" ".join(["before", *a[:5], *b, *a[5:], "after"]) for a in phrases for b in phrases if a != b]
+    texts += [" ".join(["before", *words, "after"]), "before  after", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(decontaminate, "BLOCK_ITEMS", 4)
+    found = by_id(decontaminate.decontaminated(docs, items))
+    assert len(found) == len(texts) and found[len(texts) - 1]["text"] is None
+    assert {" ".join(row["text"].split()) for n, row in found.items() if n < len(texts) - 1} == {"before after"}
+
+
 def test_pipeline_keeps_columns_until_the_last_stage(spark, docs, items, tmp_path):
     items.write.parquet(str(tmp_path / "benchmark.parquet"))
     docs.drop("shard").write.parquet(str(tmp_path / "documents.parquet"))
