@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
     decontaminate,
+    language,
     line_quality,
     line_runs,
     mixing,
@@ -106,3 +107,11 @@ def unigram_token_counts(spark: SparkSession, folder: str, tokenizer_dir: str |
     """Words and unigram tokens of every document."""
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return unigram_counts.token_counts(read_table(spark, folder, "documents"), unigram_counts.zipf_scores(file))
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the labels outside the held-out fold."""
+    docs = read_table(spark, folder, "documents")
+    held_out = language.fold_of(F.col("doc_id")) == 0
+    found = language.with_language(docs, language.trained(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
