@@ -1,12 +1,15 @@
-"""Reconciliation of the transaction ledger with settlement statements, daily
-issuer anomalies, and the load of race results."""
+"""The transaction ledger: reconciliation with settlement statements, pages for
+auditors and JSON export; daily issuer anomalies, and the load of race results."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.sources.tables import card_transactions, read_table
+from ledgerlens.operators.positions import SortedTable
+from ledgerlens.session import scratch_path
+from ledgerlens.sources import files
+from ledgerlens.sources.tables import CARD_TRANSACTION_SCHEMA, card_transactions, read_table
 
 
 def settlement_reconciliation(txns: DataFrame, lines: DataFrame) -> DataFrame:
@@ -28,11 +31,28 @@ def settlement_reconciliation(txns: DataFrame, lines: DataFrame) -> DataFrame:
               .when(F.col("authorised_amount_usd").isNull(), "no_amount")
               .when(difference == 0, "matched").otherwise("mismatch"))
     return ledger.join(stated, "transaction_id", "full").select(
-        "transaction_id", F.coalesce("own", "other").alias("acquirer_id"), "authorised_amount_usd",
+        "transaction_id", F.when(F.col("known"), F.col("own")).otherwise(F.col("other")).alias("acquirer_id"), "authorised_amount_usd",
         F.coalesce("lines", F.lit(0)).cast("bigint").alias("line_count"), "settled_amount_usd",
         difference.cast("decimal(23,2)").alias("difference_usd"), status.alias("status"))
 
 
+def ledger_in_order(txns: DataFrame) -> SortedTable:
+    """The ledger by time and transaction id, for auditors who ask for lines by position.
+
+    ``copy`` must tell re-delivered rows apart, so that any number of them can
+    be dealt to several tasks.
+    """
+    return SortedTable(txns.select("transaction_id", "transaction_date", "acquirer_id", "merchant_id", "amount_usd", "copy"),
+                       ["transaction_date", "transaction_id", "copy"])
+
+
+def ledger_pages(txns: DataFrame, lines: int = 1000) -> DataFrame:
+    """Number the whole ledger in time order and cut it into pages of ``lines`` lines."""
+    page = F.floor((F.col("position") - 1) / lines).cast("long") + 1
+    return ledger_in_order(txns).numbered().select(
+        "position", page.alias("page_no"), "transaction_id", "transaction_date", "acquirer_id", "merchant_id", "amount_usd")
+
+
 def acquirer_outstanding_balance(txns: DataFrame, lines: DataFrame) -> DataFrame:
     """Per acquirer and day, amounts authorised and settled and what is still open.
 
@@ -104,6 +124,19 @@ def run_settlement_reconciliation(spark, folder):
     return settlement_reconciliation(card_transactions(spark, folder), read_table(spark, folder, "settlement_lines"))
 
 
+def run_ledger_pages(spark, folder):
+    txns = card_transactions(spark, folder)
+    return ledger_pages(txns.withColumn("copy", F.xxhash64("_metadata.file_path", "_metadata.row_index")))
+
+
+def run_transaction_json_export(spark, folder):
+    """Export all transactions as JSON lines, twice as a rerun would, and read the files."""
+    path = scratch_path(spark, "transactions-json")
+    for _ in range(2):
+        files.write_json_lines(card_transactions(spark, folder), path)
+    return files.read_json_lines(spark, path, CARD_TRANSACTION_SCHEMA)
+
+
 def run_acquirer_outstanding_balance(spark, folder):
     return acquirer_outstanding_balance(card_transactions(spark, folder), read_table(spark, folder, "settlement_lines"))
 
@@ -117,13 +150,13 @@ def run_race_results_load(spark, folder):
 
 
 SETTLEMENT_RECONCILIATION_SQL = """
-SELECT transaction_id, coalesce(t.acquirer_id, s.acquirer_id) AS acquirer_id, t.amount_usd AS authorised_amount_usd,
+SELECT transaction_id, CASE WHEN known THEN t.acquirer_id ELSE s.acquirer_id END AS acquirer_id, t.amount_usd AS authorised_amount_usd,
        coalesce(s.n, 0) AS line_count, s.total AS settled_amount_usd, s.total - t.amount_usd AS difference_usd,
-       CASE WHEN t.acquirer_id IS NULL THEN 'unknown'
+       CASE WHEN known IS NULL THEN 'unknown'
             WHEN s.n IS NULL THEN CASE WHEN t.settlement_date IS NULL THEN 'pending' ELSE 'missing' END
             WHEN t.amount_usd IS NULL THEN 'no_amount'
             WHEN s.total = t.amount_usd THEN 'matched' ELSE 'mismatch' END AS status
-FROM (SELECT DISTINCT ON (transaction_id) * FROM card_transactions) t
+FROM (SELECT DISTINCT ON (transaction_id) *, true AS known FROM card_transactions) t
 FULL JOIN (SELECT transaction_id, min(acquirer_id) AS acquirer_id, count(*) AS n, sum(settled_amount_usd) AS total
            FROM (SELECT DISTINCT ON (line_id) * FROM settlement_lines) GROUP BY 1) s USING (transaction_id)
 """
@@ -148,3 +181,11 @@ SELECT *, CASE WHEN finish_seconds IS NOT NULL THEN
           rank() OVER (PARTITION BY race_year, gender ORDER BY finish_seconds NULLS LAST) END AS gender_rank
 FROM n
 """
+
+LEDGER_PAGES_SQL = """
+SELECT row_number() OVER (ORDER BY transaction_date NULLS FIRST, transaction_id NULLS FIRST) AS position,
+       (position - 1) // 1000 + 1 AS page_no, transaction_id, transaction_date, acquirer_id, merchant_id, amount_usd
+FROM card_transactions
+"""
+
+TRANSACTION_JSON_EXPORT_SQL = "SELECT * FROM card_transactions"

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.session import scratch_path
+
 FILE_DATE_PATTERN = r"(\d{4}-\d{2}-\d{2})"
 
 
@@ -25,6 +27,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back.
+
+    What follows starts from the files: nothing is computed twice, and a lost
+    executor costs one read.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def file_date(pattern: str = FILE_DATE_PATTERN) -> F.Column:
     """The date embedded in the source file's name."""
     return F.to_date(F.regexp_extract(F.col("_metadata.file_name"), pattern, 1))
@@ -96,6 +109,25 @@ def read_csv_by_key(spark: SparkSession, path: str, schema: T.StructType, folder
             .csv(path))
 
 
+# How times are written to JSON: to the microsecond, without a zone.
+JSON_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "dateFormat": "yyyy-MM-dd"}
+
+
+def write_json_lines(df: DataFrame, path: str) -> None:
+    """Write one JSON object per line and row, in place of what ``path`` held.
+
+    All columns are fields; NULL is written as ``null``. Decimals keep their
+    digits as JSON numbers. Columns of type ``timestamp`` depend on the
+    session's time zone and should be cast to ``timestamp_ntz`` first.
+    """
+    df.write.mode("overwrite").options(**JSON_TIMES, ignoreNullFields="false").json(path)
+
+
+def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read what :func:`write_json_lines` wrote. A line that does not fit the schema fails the job."""
+    return spark.read.schema(schema).options(**JSON_TIMES, mode="FAILFAST").json(path)
+
+
 def overwrite_partition(df: DataFrame, root: str, key: str, value) -> None:
     """Replace the single partition ``key=value`` under ``root`` with ``df``.
 

@@ -6,27 +6,21 @@
   Each micro-batch's updated windows are written under its batch id
   (idempotent on replay); readers take each window's latest version, so
   the current day is visible before the watermark closes it.
-* ``duplicate_alerts``: per (card, merchant, amount) state holding rows
-  until the watermark passes them, then emitting, in time order, every row
-  that follows its key's previous row by less than the threshold.
+* ``duplicate_alerts``: state per (card, merchant, amount) and hour, kept
+  until the watermark passes the hour. Every row that follows its key's
+  previous row by less than the threshold is then emitted.
 
-Event time is the feed's ``transaction_date`` (wall-clock, no zone); it is
-read as UTC for watermarking, so the session zone must be UTC.
+Event time is the feed's ``transaction_date`` (wall-clock, no zone). Its clock
+time is read as UTC for watermarks and windows, whatever the session's zone.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ledgerlens.functions.exprs import wall_clock_seconds
-
 from ledgerlens.sources.tables import CARD_TRANSACTION_SCHEMA
 
 
@@ -57,11 +51,6 @@ def ingest(stream: DataFrame, sink: str, checkpoint: str):
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(sink))
 
 
-def _event_time(stream: DataFrame, lateness: str) -> DataFrame:
-    return (stream.withColumn("event_time", F.col("transaction_date").cast("timestamp"))
-            .withWatermark("event_time", lateness))
-
-
 # --------------------------------------------------------------------------
 # Daily downgrade alerts
 # --------------------------------------------------------------------------
@@ -119,59 +108,48 @@ DUP_OUTPUT = T.StructType([
     T.StructField("ts_us", T.LongType()), T.StructField("prev_us", T.LongType()),
     T.StructField("seconds_apart", T.DoubleType())])
 
-DUP_STATE = T.StructType([
-    T.StructField("pending_ts", T.ArrayType(T.LongType())),
-    T.StructField("pending_id", T.ArrayType(T.StringType())),
-    T.StructField("last_ts", T.LongType()), T.StructField("last_id", T.StringType())])
-
-
-def _duplicate_state_fn(seconds: int):
-    limit_us = seconds * 1_000_000
-
-    def run(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        card, merchant, amount = key
-        if state.exists:
-            p_ts, p_id, last_ts, last_id = state.get
-            pend = list(zip(p_ts or [], p_id or []))
-        else:
-            pend, last_ts, last_id = [], None, None
-        for pdf in batches:
-            pend.extend(zip(pdf["ts_us"].astype("int64").tolist(), pdf["transaction_id"].tolist()))
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        pend.sort()
-        ready = [r for r in pend if r[0] <= wm_us]
-        keep = [r for r in pend if r[0] > wm_us]
-        out = []
-        for ts, tid in ready:
-            if last_ts is not None and ts - last_ts < limit_us:
-                out.append((tid, card, merchant, Decimal(amount), ts, last_ts, (ts - last_ts) / 1e6))
-            last_ts, last_id = ts, tid
-        if keep or (last_ts is not None and wm_us <= last_ts + limit_us):
-            state.update(([r[0] for r in keep], [r[1] for r in keep], last_ts, last_id))
-            nxt = min(keep[0][0], last_ts + limit_us) if keep and last_ts is not None else (
-                keep[0][0] if keep else last_ts + limit_us)
-            state.setTimeoutTimestamp(max(nxt // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-        else:
-            state.remove()
-        if out:
-            yield pd.DataFrame(out, columns=[f.name for f in DUP_OUTPUT.fields])
-
-    return run
+# Width of the state's time buckets; a row near the end of one is also held in the next.
+BUCKET_SECONDS = 3600
+
+
+def rows_by_bucket(stream: DataFrame, seconds: int = 300, lateness: str = "14 days") -> DataFrame:
+    """All rows of each key and hour, once the watermark has passed the hour.
+
+    A key's rows are spread over one state entry per hour, so a key that makes
+    up a large part of the feed does not gather in one. The first rows of an
+    hour may follow rows at the end of the one before. Those are handed over:
+    they come once more, marked as not the hour's own, and are only looked at.
+    """
+    micros, width = F.col("ts_us"), BUCKET_SECONDS * 1_000_000
+    start = F.floor(micros / width) * width
+    near_end = micros - start > width - seconds * 1_000_000
+    places = F.array_compact(F.array(F.struct(micros.alias("at"), F.lit(True).alias("own")),
+                                     F.when(near_end, F.struct((start + width).alias("at"), F.lit(False).alias("own")))))
+    rows = stream.where(F.col("amount_usd").isNotNull()).select(
+        "card_number_hash", "merchant_id", "amount_usd", "transaction_id", (wall_clock_seconds("transaction_date") * 1_000_000).cast("long").alias("ts_us"))
+    # a row that is handed over counts as up to ``seconds`` newer than it is
+    held = (rows.withColumn("place", F.explode(places)).withColumn("event_time", F.timestamp_micros("place.at"))
+            .withWatermark("event_time", f"{lateness} {seconds} seconds"))
+    return held.groupBy(F.window("event_time", f"{BUCKET_SECONDS} seconds"), "card_number_hash", "merchant_id", "amount_usd").agg(
+        F.sort_array(F.collect_list(F.struct("ts_us", "transaction_id", "place.own"))).alias("charges"))
 
 
 def duplicate_alerts(stream: DataFrame, seconds: int = 300, lateness: str = "14 days") -> DataFrame:
     """Streaming likely-duplicate charges (same card, merchant and amount less
     than ``seconds`` after the key's previous charge).
 
-    A row is emitted once the watermark passes it, so the result equals the
-    batch detection whenever no row is later than the allowance. Key state
-    is dropped once the watermark is ``seconds`` past its last row.
+    The result equals the batch detection whenever no row is later than the
+    allowance. ``seconds`` must be shorter than an hour.
     """
-    ev = _event_time(stream, lateness).where(F.col("amount_usd").isNotNull())
-    ev = ev.withColumn("ts_us", F.unix_micros("event_time"))
-    out = ev.groupBy("card_number_hash", "merchant_id", "amount_usd").applyInPandasWithState(
-        _duplicate_state_fn(seconds), DUP_OUTPUT, DUP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    return out
+    if not 0 < seconds <= BUCKET_SECONDS:
+        raise ValueError(f"seconds must be between 1 and {BUCKET_SECONDS}")
+    charges, more = F.col("charges"), F.size("charges") - 1
+    pairs = F.zip_with(F.slice(charges, 1, more), F.slice(charges, 2, more),
+                       lambda before, row: F.struct(row.alias("row"), before["ts_us"].alias("prev_us")))
+    close = F.filter(pairs, lambda p: p["row"]["own"] & (p["row"]["ts_us"] - p["prev_us"] < seconds * 1_000_000))
+    found = rows_by_bucket(stream, seconds, lateness).withColumn("found", F.explode(close))
+    return found.select("found.row.transaction_id", "card_number_hash", "merchant_id", "amount_usd", "found.row.ts_us",
+                        "found.prev_us", ((F.col("found.row.ts_us") - F.col("found.prev_us")) / 1e6).alias("seconds_apart"))
 
 
 def write_duplicate_alerts(alerts: DataFrame, sink: str, checkpoint: str):
@@ -182,7 +160,8 @@ def write_duplicate_alerts(alerts: DataFrame, sink: str, checkpoint: str):
 def read_duplicate_alerts(spark: SparkSession, sink: str) -> DataFrame:
     """The emitted alerts in the batch report's shape."""
     def ntz(c):
-        return F.timestamp_micros(F.col(c)).cast("timestamp_ntz")
+        whole = F.make_dt_interval(secs=(F.col(c) / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)"))
+        return F.lit("1970-01-01").cast("timestamp_ntz") + whole
 
     return spark.read.schema(DUP_OUTPUT).parquet(sink).select(
         "transaction_id", "card_number_hash", "merchant_id", "amount_usd",

@@ -161,6 +161,54 @@ def test_stream_duplicates_equal_batch_after_restart(spark):
     assert want and got == want
 
 
+def test_a_busy_card_spreads_over_many_states_in_any_session_zone(spark):
+    start = datetime(2024, 3, 10, 0, 0, 10)  # the clocks change on this day in New York
+    gaps = [200, 299, 300, 301, 1, 0]
+    times = [start]
+    for n in range(400):
+        times.append(times[-1] + timedelta(seconds=gaps[n % 6], microseconds=n))
+    rows = [(f"T{n:04d}", "busy", "I", "A", "M", t, None, Decimal("9.99"), "prepaid", "chip", True, "R", None, None, None, "N")
+            for n, t in enumerate(times)]
+    df = spark.createDataFrame(rows, CARD_TRANSACTION_SCHEMA)
+    root, zone = scratch(), spark.conf.get("spark.sql.session.timeZone")
+    src, day = os.path.join(root, "src"), timedelta(days=1)
+    end = df.limit(1).withColumn("card_number_hash", F.lit("end")).withColumn("transaction_date", F.lit("2099-01-01").cast("timestamp_ntz"))
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        for part in (df.where(F.col("transaction_date") < start + day / 2), df.where(F.col("transaction_date") >= start + day / 2), end, end):
+            part.coalesce(1).write.mode("append").parquet(src)
+            stream = st.read_transaction_stream(spark, src)
+            st.write_duplicate_alerts(st.duplicate_alerts(stream), os.path.join(root, "out"), os.path.join(root, "ck")).awaitTermination()
+        got = sorted(tuple(r) for r in st.read_duplicate_alerts(spark, os.path.join(root, "out")).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    want = [(f"T{n:04d}", "busy", "M", Decimal("9.99"), b, a, (b - a).total_seconds())
+            for n, (a, b) in enumerate(zip(times, times[1:]), 1) if (b - a).total_seconds() < 300]
+    assert got == want
+    states = st.rows_by_bucket(df).select(F.size("charges").alias("n")).collect()
+    assert len(states) > 15 and max(r.n for r in states) < 40
+
+
+def test_json_lines_keep_every_value_and_replace_the_last_export(spark):
+    """Names and texts are made up for the test."""
+    texts = ["", "null", " a ", 'q"\\ \n\r\t', "Ünï 漢字 \U0001f600 \u2028", None]
+    rows = [(t, Decimal("9999999999.99"), Decimal("-0.0001"), datetime(2024, 3, 10, 2, 30, 0, n), date(1900, 1, 1), n % 2 == 0, 2**62 + n)
+            for n, t in enumerate(texts)] + [(None,) * 7] * 2
+    df = spark.createDataFrame(rows, "t string, a decimal(12,2), b decimal(10,4), at timestamp_ntz, d date, ok boolean, n long")
+    path, zone = os.path.join(scratch(), "json"), spark.conf.get("spark.sql.session.timeZone")
+    files.write_json_lines(df.union(df), path)
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        files.write_json_lines(df, path)
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        back = files.read_json_lines(spark, path, df.schema)
+        assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    lines = [r.value for r in spark.read.text(path).collect()]
+    assert len(lines) == len(rows) and all(line.startswith("{") and line.count('":') == 7 for line in lines)
+
+
 def test_over_long_lines_wide_headers_and_corrected_files(spark):
     """File contents are made up for the test."""
     landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="landed-")

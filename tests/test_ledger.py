@@ -52,3 +52,12 @@ def test_category_changes_are_counted_on_the_last_extract_of_a_month(spark):
         rows, "snapshot_id string, merchant_id string, acquirer_id string, mcc string, snapshot_month date, extracted_at timestamp_ntz")
     found = payments.category_migration(payments.latest_extracts(frame)).orderBy("month").collect()
     assert [(r.merchants, r.changed_merchants, r.alert) for r in found] == [(2, 0, False), (2, 2, True)]
+
+
+def test_a_transaction_without_an_acquirer_does_not_get_the_statements(spark):
+    txns = spark.createDataFrame([("own", None, Decimal(5), None)],
+                                 "transaction_id string, acquirer_id string, amount_usd decimal(12,2), settlement_date date")
+    lines = spark.createDataFrame([("1", "A", "own", Decimal(5)), ("2", "B", "other", Decimal(1)), ("3", "A", "other", Decimal(2))],
+                                  "line_id string, acquirer_id string, transaction_id string, settled_amount_usd decimal(12,2)")
+    found = {r.transaction_id: (r.acquirer_id, r.status) for r in ledger.settlement_reconciliation(txns, lines).collect()}
+    assert found == {"own": (None, "matched"), "other": ("A", "unknown")}
