@@ -238,9 +238,26 @@ def test_over_long_lines_wide_headers_and_corrected_files(spark):
 def test_monitor_runs_no_check_for_a_date_without_data(spark):
     out = tempfile.mkdtemp(prefix="monitor-")
     txns = card_transactions(spark, data_dir("sf0.001"))
-    day = txns.selectExpr("max(settlement_date)").first()[0]
-    compliance.monitor_run(spark, txns, day, out)
-    missing = compliance.monitor_run(spark, txns, date(2031, 1, 1), out).first()
-    assert (missing["data_landed"], missing["escalation"]) == (False, "NO_DATA")
-    assert spark.read.parquet(os.path.join(out, "variance_flags")).select("run_date").distinct().count() == 1
-    assert spark.read.parquet(os.path.join(out, "daily_summary")).count() == 2
+    *_, before, day = [r[0] for r in
+                        txns.where("expected_interchange_usd > 0").select("settlement_date").distinct().sort("settlement_date").collect()]
+    missing = date(2031, 1, 1)
+
+    def tables():
+        flags = spark.read.parquet(os.path.join(out, "variance_flags")).groupBy("run_date").count().collect()
+        summary = spark.read.parquet(os.path.join(out, "daily_summary")).select("run_date", "data_landed", "escalation", "rate_flags").collect()
+        return {r.run_date: r["count"] for r in flags}, {r.run_date: tuple(r)[1:] for r in summary}
+
+    found = {r.run_date: r.data_landed for r in compliance.monitor_run(spark, txns, [before, day, missing], out).collect()}
+    assert found == {before: True, day: True, missing: False}
+    flags, summary = tables()
+    assert set(flags) == {before, day} and summary[missing] == (False, "NO_DATA", 0)
+    # a corrected day without expected fees: its flags go, the other dates stay
+    corrected = txns.withColumn("expected_interchange_usd", F.lit(None).cast("decimal(10,4)"))
+    compliance.monitor_run(spark, corrected, day, out)
+    again, replaced = tables()
+    assert again == {before: flags[before]} and replaced[day][2] == 0
+    assert {d: replaced[d] for d in (before, missing)} == {d: summary[d] for d in (before, missing)}
+    # a day that is gone from the feed runs no check, so its flags stay
+    compliance.monitor_run(spark, txns.where(F.col("settlement_date") != before), before, out)
+    assert tables()[0] == again and tables()[1][before] == (False, "NO_DATA", 0)
+    assert compliance.monitor_run(spark, txns, [], out).count() == 0
