@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from ledgerlens import AS_OF
 from ledgerlens.functions.exprs import count_if, date_lit, month_start, months_crossed, norm_label
 from ledgerlens.sources import tables as _t
-from ledgerlens.sources.files import merge_partitions
+from ledgerlens.sources.files import merge_partitions, stored
 from ledgerlens.session import scratch_path
 
 # Accepted labels of the raw sources.
@@ -208,15 +209,38 @@ def read_mart(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
+class MartRejected(ValueError):
+    """A mart that fails its own data tests; ``failures`` lists them."""
+
+    def __init__(self, failures: list):
+        super().__init__("; ".join(f"{r['test']} of {r['column_name']}: {r['failures']}" for r in failures))
+        self.failures = failures
+
+
+def publish(candidate: DataFrame, path: str) -> None:
+    """Replace the mart's months by those of ``candidate`` if it passes the mart's tests.
+
+    The tests and the published files both read a stored copy, so what was
+    tested is what is published. Otherwise ``path`` stays as it was, and
+    :class:`MartRejected` tells what failed.
+    """
+    written = stored(candidate, "mart-candidate")
+    failures = with_verdict(mart_tests(written)).where("not passed").collect()
+    if failures:
+        raise MartRejected(failures)
+    write_mart(written, path)
+
+
 def build_snapshot(spark, raw_accounts, raw_enrollments, raw_txns, path: str,
                    as_of: date = AS_OF) -> DataFrame:
-    """Full build: stage, compute health, write the mart, run its data tests.
+    """Full build: stage, compute health, test the mart, publish it.
 
-    Returns the data-test results.
+    Returns the results of the staging models' tests, which do not hold the
+    mart back: the sources are known to have flaws.
     """
     accounts, health = health_from_raw(raw_accounts, raw_enrollments, raw_txns, as_of)
-    write_mart(monthly_snapshot(accounts, health, as_of), path)
-    return model_tests(raw_accounts, raw_enrollments, raw_txns, read_mart(spark, path))
+    publish(monthly_snapshot(accounts, health, as_of), path)
+    return model_tests(raw_accounts, raw_enrollments, raw_txns, as_of=as_of)
 
 
 def incremental_refresh(spark, raw_accounts, raw_enrollments, raw_txns, path: str, staging: str,
@@ -294,15 +318,18 @@ def model_tests(raw_accounts, raw_enrollments, raw_txns, mart: DataFrame | None
         _relationship_test(txn, "stage_bank_transactions", "account_id", acc, "account_id"),
     ]
     if mart is not None:
-        parts += [
-            _column_tests(mart, "account_adoption_snapshot",
-                          not_null=["account_id", "snapshot_month", "cohort_month"]),
-            _unique_test(mart, "account_adoption_snapshot", ["account_id", "snapshot_month"]),
-        ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("passed", F.col("failures") == 0)
+        parts.append(mart_tests(mart))
+    return with_verdict(reduce(DataFrame.unionByName, parts))
+
+
+def mart_tests(mart: DataFrame) -> DataFrame:
+    model = "account_adoption_snapshot"
+    return _column_tests(mart, model, not_null=["account_id", "snapshot_month", "cohort_month"]).unionByName(
+        _unique_test(mart, model, ["account_id", "snapshot_month"]))
+
+
+def with_verdict(tests: DataFrame) -> DataFrame:
+    return tests.withColumn("passed", F.col("failures") == 0)
 
 
 # --------------------------------------------------------------------------
@@ -381,10 +408,10 @@ def run_account_health_signals(spark, folder):
 
 
 def run_adoption_snapshot_build(spark, folder):
-    """Build the mart into a fresh folder under the shared checkpoint folder
-    and return the written table."""
+    """Build, test and publish the mart in a fresh folder under the shared
+    checkpoint folder, and return the published table."""
     path = scratch_path(spark, "adoption_mart")
-    build_snapshot(spark, *_raw(spark, folder), path).collect()
+    build_snapshot(spark, *_raw(spark, folder), path)
     return read_mart(spark, path).select(*MART_COLUMNS)
 
 
@@ -445,29 +472,6 @@ SELECT transaction_id, account_id, lower(trim(transaction_type, ' ')) AS transac
 FROM bank_transactions WHERE transaction_id IS NOT NULL AND status IS NOT NULL AND status <> 'failed'
 """
 
-ACTIVITY_CTE = """
-st AS (""" + STAGE_BANK_TRANSACTIONS_SQL + """),
-se AS (""" + STAGE_ENROLLMENTS_SQL + """),
-use AS (SELECT account_id, product_slug, min(transacted_at) AS first_transaction_at,
-               max(transacted_at) AS last_transaction_at, count(DISTINCT transaction_id) AS total_transactions,
-               sum(amount_usd) AS total_volume_usd,
-               count(*) FILTER (WHERE transacted_date >= DATE '2024-05-31') AS txns_last_30d,
-               count(*) FILTER (WHERE transacted_date >= DATE '2024-05-01') AS txns_last_60d,
-               count(*) FILTER (WHERE transacted_date >= DATE '2024-04-01') AS txns_last_90d,
-               sum(amount_usd) FILTER (WHERE transacted_date >= DATE '2024-05-31') AS volume_last_30d_usd
-        FROM st WHERE is_completed GROUP BY 1, 2),
-pa AS (SELECT e.enrollment_id, e.account_id, e.product_slug, e.enrolled_at, u.first_transaction_at,
-              u.last_transaction_at, u.total_transactions, u.total_volume_usd, u.txns_last_30d, u.txns_last_60d,
-              u.txns_last_90d, u.volume_last_30d_usd,
-              date_diff('day', e.enrolled_at::DATE, u.first_transaction_at::DATE)::INTEGER
-                AS days_enrollment_to_first_use,
-              coalesce(u.txns_last_30d > 0, false) AS is_active_30d, u.first_transaction_at IS NULL AS is_dormant
-       FROM se e LEFT JOIN use u ON e.account_id = u.account_id AND e.product_slug = u.product_slug
-       WHERE e.is_currently_enrolled)
-"""
-
-PRODUCT_ACTIVITY_SQL = "WITH " + ACTIVITY_CTE + " SELECT * FROM pa"
-
 COHORT_RETENTION_SQL = """
 WITH a AS (SELECT account_id, opened_at, lower(trim(industry_segment, ' ')) AS industry_segment,
                   date_trunc('month', opened_at)::DATE AS cohort_month
