@@ -90,16 +90,21 @@ def document_tfidf(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     idf = ln((1 + N) / (1 + df)) + 1 (smoothed); tf is the raw count. With
     ``max_features``, only the most frequent terms across the corpus are kept.
+
+    The texts are dealt out by document before they are cut into terms, so a
+    document's terms are counted where they arise. Most terms occur in a
+    single document and need no partner in the join with the frequencies.
     """
-    terms = document_terms(docs, id_col, text_col)
+    terms = document_terms(docs.select(id_col, text_col).repartition(id_col), id_col, text_col)
     tf = terms.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
-    dfreq = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("__cf"))
-    if max_features is not None:
-        dfreq = dfreq.orderBy(F.desc("__cf"), "term").limit(max_features)
+    frequencies = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("__cf"))
+    if max_features is None:
+        known = tf.join(frequencies.where("df > 1").select("term", "df"), "term", "left")
+    else:
+        known = tf.join(frequencies.orderBy(F.desc("__cf"), "term").limit(max_features), "term")
     n_docs = docs.agg(F.count(F.lit(1)).alias("__n"))
-    idf = attach_row(dfreq, n_docs).select(
-        "term", "df", (F.log((1 + F.col("__n")) / (1 + F.col("df"))) + 1).alias("idf"))
-    w = tf.join(idf, "term").withColumn("__w", F.col("tf") * F.col("idf"))
+    idf = F.log((1 + F.col("__n")) / (1 + F.coalesce("df", F.lit(1)))) + 1
+    w = attach_row(known, n_docs).withColumn("idf", idf).withColumn("__w", F.col("tf") * F.col("idf"))
     norm = w.groupBy(id_col).agg(F.sqrt(F.sum(F.col("__w") * F.col("__w"))).alias("__norm"))
     return w.join(norm, id_col).select(id_col, "term", "tf", "idf",
                                        (F.col("__w") / F.col("__norm")).alias("weight"))
