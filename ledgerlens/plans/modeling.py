@@ -8,21 +8,18 @@ distributed optimisers; sampling and resampling run inside tasks.
 
 from __future__ import annotations
 
-import zlib
-
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlens.functions.exprs import rnd
 from ledgerlens.operators.matching import nearest_match
 from ledgerlens.plans import contact
+from ledgerlens.sources.files import stored
 from ledgerlens.sources.tables import attach_row, bounded
 
 BASELINE_FEATURES = ["pre_aht", "pre_csat", "tenure_months", "weekly_volume"]
@@ -71,50 +68,39 @@ def propensity_match(scores: DataFrame) -> DataFrame:
 # Bootstrap
 # --------------------------------------------------------------------------
 
-_CELLS = ["tpre", "tpost", "cpre", "cpost"]
-
+def _resampled(reps: int, seed: int):
+    """Weights of distinct values in every replicate, added up per cell.
 
-def _resample_sums(reps: int, seed: int):
-    """Per batch of rows: Poisson(1) weights for every replicate, reduced to
-    (cell, replicate, sum of weights, weighted sum) with NumPy."""
+    A value that occurs n times gets a Poisson(n) weight, which is what n rows
+    with Poisson(1) weights get together. It is drawn from the seed, the cell
+    and the value, so it does not matter which task draws it.
+    """
     def run(batches):
+        sums = np.zeros((4, reps, 2))
         for pdf in batches:
-            if pdf.empty:
-                continue
-            tag = zlib.crc32("".join(pdf["key"].astype(str).head(64)).encode())
-            rng = np.random.default_rng([seed, tag, len(pdf)])
-            out = []
-            for cell in range(4):
-                x = pdf.loc[pdf["cell"] == cell, "value"].to_numpy(dtype=np.float64)
-                sw = np.zeros(reps)
-                swx = np.zeros(reps)
-                for start in range(0, len(x), 2048):
-                    chunk = x[start:start + 2048]
-                    w = rng.poisson(1.0, size=(len(chunk), reps)).astype(np.float64)
-                    sw += w.sum(axis=0)
-                    swx += chunk @ w
-                out.append(pd.DataFrame({"cell": cell, "rep": np.arange(reps, dtype=np.int32),
-                                         "sw": sw, "swx": swx}))
-            yield pd.concat(out, ignore_index=True)
+            for cell, value, n in zip(pdf["cell"], pdf["value"], pdf["n"], strict=True):
+                own = int.from_bytes(np.float64(value).tobytes(), "little")
+                weight = np.random.Generator(np.random.SFC64([seed, cell, own])).poisson(n, reps)
+                sums[cell, :, 0] += weight
+                sums[cell, :, 1] += weight * value
+        for cell in range(4):
+            yield pd.DataFrame({"cell": cell, "rep": np.arange(reps, dtype=np.int32), "sw": sums[cell, :, 0], "swx": sums[cell, :, 1]})
     return run
 
 
-def bootstrap_did(cells: DataFrame, key: str, treated: str, post: str, value: str,
-                  reps: int = 2000, seed: int = 42) -> DataFrame:
+def bootstrap_did(cells: DataFrame, treated: str, post: str, value: str, reps: int = 2000, seed: int = 42) -> DataFrame:
     """Bootstrap interval and p-values of the pooled difference-in-differences.
 
-    Each row gets an independent Poisson(1) weight per replicate (the
-    Poisson bootstrap, which resamples each cell with replacement in
-    expectation). Weights are drawn and reduced inside the tasks, so Spark
-    shuffles only (cell, replicate) partial sums, never rows x replicates.
+    The Poisson bootstrap resamples each cell with replacement in expectation.
+    Equal values are counted first and draw one weight for each replicate, so
+    the work grows with the distinct values and not with the rows. Tasks add
+    up their own draws; Spark shuffles (cell, replicate) sums only.
     """
     t, p = F.col(treated), F.col(post)
     cell = F.when(t & ~p, 0).when(t & p, 1).when(~t & ~p, 2).otherwise(3)
-    rows = cells.select(F.col(key).cast("string").alias("key"), cell.alias("cell"),
-                        F.col(value).cast("double").alias("value"))
-    schema = T.StructType([T.StructField("cell", T.IntegerType()), T.StructField("rep", T.IntegerType()),
-                           T.StructField("sw", T.DoubleType()), T.StructField("swx", T.DoubleType())])
-    sums = (rows.mapInPandas(_resample_sums(reps, seed), schema)
+    rows = cells.select(cell.alias("cell"), F.col(value).cast("double").alias("value"))
+    values = rows.where("value is not null").groupBy("cell", "value").agg(F.count(F.lit(1)).alias("n"))
+    sums = (values.mapInPandas(_resampled(reps, seed), "cell int, rep int, sw double, swx double")
             .groupBy("rep").pivot("cell", [0, 1, 2, 3])
             .agg(F.sum("sw").alias("sw"), F.sum("swx").alias("swx")))
     mean = {i: F.col(f"{i}_swx") / F.col(f"{i}_sw") for i in range(4)}
@@ -145,28 +131,65 @@ def account_features(conv, outcomes):
     return per.dropna()
 
 
+def spread_centres(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """``k`` points of ``sample``, each drawn by its squared distance to those before."""
+    chosen = [sample[rng.integers(len(sample))]]
+    while len(chosen) < k:
+        gap = ((sample[:, None] - np.array(chosen)) ** 2).sum(axis=2).min(axis=1)
+        chosen.append(sample[rng.choice(len(sample), p=gap / gap.sum()) if gap.any() else 0])
+    return np.array(chosen)
+
+
+def fit_centres(data: DataFrame, cols: list[str], k: int, restarts: int, seed: int,
+                sample: int = 1000, passes: int = 300) -> np.ndarray:
+    """The best of several k-means fits, which all advance in the same passes over ``data``.
+
+    Starting points come from at most ``sample`` rows. Every pass moves the
+    centres of all starts to the means of their rows, until none moves.
+    """
+    rows = data.orderBy(F.xxhash64(*cols), *cols).limit(sample).select(*cols).collect()
+    if not rows:
+        return np.zeros((k, len(cols)))
+    rng = np.random.default_rng(seed)
+    centres = np.array([spread_centres(np.array(rows, float), k, rng) for _ in range(restarts)])
+
+    def totals(batches):
+        size, sums, cost = np.zeros((restarts, k)), np.zeros((restarts, k, len(cols))), np.zeros(restarts)
+        for pdf in batches:
+            points = pdf.to_numpy(float)
+            away = ((points[:, None, None] - centres) ** 2).sum(axis=3)
+            nearest = away.argmin(axis=2)
+            cost += away.min(axis=2).sum(axis=0)
+            for start in range(restarts):
+                np.add.at(size[start], nearest[:, start], 1)
+                np.add.at(sums[start], nearest[:, start], points)
+        yield pd.DataFrame({"place": np.arange(size.size + sums.size + restarts), "total": np.concatenate([size.ravel(), sums.ravel(), cost])})
+
+    for _ in range(passes):
+        found = data.select(*cols).mapInPandas(totals, "place int, total double").groupBy("place").agg(F.sum("total")).orderBy("place").collect()
+        size, sums, cost = np.split(np.array([r[1] for r in found]), [restarts * k, restarts * k * (1 + len(cols))])
+        size, sums = size.reshape(restarts, k, 1), sums.reshape(centres.shape)
+        # a centre without rows stays where it is
+        moved = np.where(size > 0, sums / np.maximum(size, 1), centres)
+        if np.allclose(moved, centres, rtol=0, atol=1e-12):
+            break
+        centres = moved
+    return centres[cost.argmin()]
+
+
 def segment_kmeans(features: DataFrame, cols: list[str], k: int = 4, rank_by: str = "avg_csat",
                    restarts: int = 10, seed: int = 42) -> DataFrame:
-    """k-means on standardised ``cols``; best of ``restarts`` seeded fits;
+    """k-means on standardised ``cols``; best of ``restarts`` starts;
     clusters labelled ``Tier 1..k`` by mean ``rank_by``, highest first."""
-    z = standardise(features, cols)
-    # one row per entity (accounts); each fit runs many short jobs, so keep
-    # the cached input in at most one partition per core
-    data = (VectorAssembler(inputCols=[f"z_{c}" for c in cols], outputCol="features").transform(z)
-            .coalesce(features.sparkSession.sparkContext.defaultParallelism).cache())
-    best, best_cost = None, None
-    for r in range(restarts):
-        model = KMeans(k=k, seed=seed + r, maxIter=50, tol=1e-7).fit(data)
-        cost = model.summary.trainingCost
-        if best_cost is None or cost < best_cost:
-            best, best_cost = model, cost
-    labelled = best.transform(data)
-    tiers = labelled.groupBy("prediction").agg(F.avg(rank_by).alias("__m"))
-    tiers = tiers.select("prediction", F.concat(F.lit("Tier "), F.row_number().over(
-        Window.orderBy(F.desc("__m"), "prediction")).cast("string")).alias("segment_label"))
-    out = labelled.join(F.broadcast(tiers), "prediction").select(*features.columns, "segment_label")
-    data.unpersist()
-    return out
+    scaled = [f"z_{c}" for c in cols]
+    data = stored(standardise(features, cols), "features")
+    centres = fit_centres(data, scaled, k, restarts, seed)
+    away = [sum(((F.col(c) - float(x)) ** 2 for c, x in zip(scaled, centre, strict=True)), F.lit(0.0)) for centre in centres]
+    nearest = F.array_min(F.array(*(F.struct(d.alias("away"), F.lit(n).alias("cluster")) for n, d in enumerate(away))))["cluster"]
+    labelled = data.withColumn("__cluster", nearest)
+    tiers = labelled.groupBy("__cluster").agg(F.avg(rank_by).alias("__m")).select("__cluster", F.concat(
+        F.lit("Tier "), F.row_number().over(Window.orderBy(F.desc("__m"), "__cluster")).cast("string")).alias("segment_label"))
+    return labelled.join(F.broadcast(tiers), "__cluster").select(*features.columns, "segment_label")
 
 
 def account_segments(conv, outcomes):
@@ -250,7 +273,7 @@ def run_propensity_match(spark, folder):
 def run_pilot_bootstrap_interval(spark, folder):
     conv, agents, _outcomes, accounts = _tables(spark, folder)
     cells = contact.pilot_cells(conv, agents, accounts)
-    return bootstrap_did(cells, "conversation_id", "is_assist_enabled", "is_post", "handle_sec")
+    return bootstrap_did(cells, "is_assist_enabled", "is_post", "handle_sec")
 
 
 def run_account_segments(spark, folder):

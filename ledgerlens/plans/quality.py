@@ -17,6 +17,8 @@ RELATIONSHIPS = [
     ("card_transactions", "merchant_id", "merchants", "merchant_id"),
     ("card_transactions", "interchange_rate_id", "interchange_rates", "rate_id"),
     ("compliance_cases", "affected_merchant_id", "merchants", "merchant_id"),
+    ("merchant_snapshots", "merchant_id", "merchants", "merchant_id"),
+    ("settlement_lines", "transaction_id", "card_transactions", "transaction_id"),
     ("agents", "account_id", "cc_accounts", "account_id"),
     ("cc_conversations", "account_id", "cc_accounts", "account_id"),
     ("cc_conversations", "agent_id", "agents", "agent_id"),
@@ -30,12 +32,8 @@ RELATIONSHIPS = [
 
 def reference_integrity(spark, folder, relationships=RELATIONSHIPS):
     """Child rows, orphan rows and orphan keys for every foreign key."""
-    parts = [frames.integrity(read_table(spark, folder, c), ck, read_table(spark, folder, p), pk,
-                              f"{c}.{ck}", f"{p}.{pk}") for c, ck, p, pk in relationships]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    tables = {name: read_table(spark, folder, name) for child, _, parent, _ in relationships for name in (child, parent)}
+    return frames.integrity(tables, relationships)
 
 
 def monthly_fee_pivot(txns):

@@ -80,7 +80,10 @@ def test_bootstrap_interval_close_to_normal_approximation(spark):
              (False, False): rng.normal(410, 60, 300), (False, True): rng.normal(405, 60, 300)}
     rows = [(f"r{i}-{t}-{p}", t, p, float(v)) for (t, p), vs in cells.items() for i, v in enumerate(vs)]
     df = spark.createDataFrame(rows, "id string, t boolean, p boolean, v double")
-    r = modeling.bootstrap_did(df, "id", "t", "p", "v", reps=2000, seed=42).first()
+    r = modeling.bootstrap_did(df, "t", "p", "v", reps=2000, seed=42).first()
+    # rows dealt to other tasks draw the same
+    more = modeling.bootstrap_did(df.repartition(7), "t", "p", "v", reps=2000, seed=42).first()
+    assert more == r
     m = {k: v.mean() for k, v in cells.items()}
     did = (m[(True, True)] - m[(True, False)]) - (m[(False, True)] - m[(False, False)])
     se = math.sqrt(sum(v.var() / len(v) for v in cells.values()))
@@ -107,6 +110,21 @@ def test_kmeans_recovers_planted_tiers(spark):
         assert {tiers[f"acct{ci}-{j}"] for j in range(10)} == {f"Tier {ci + 1}"}
 
 
+def test_repeated_values_draw_what_single_rows_would(spark):
+    values = np.array([300.0, 400.0, 650.0])
+    rows = [(t, p, float(v)) for t in (True, False) for p in (True, False) for v in np.repeat(values, [2000, 1000, 500])]
+    r = modeling.bootstrap_did(spark.createDataFrame(rows, "t boolean, p boolean, v double"), "t", "p", "v").first()
+    half = 1.96 * math.sqrt(4 * np.repeat(values, [2000, 1000, 500]).var() / 3500)
+    assert r.did_estimate == 0 and r.ci_low == pytest.approx(-half, rel=0.1) and r.ci_high == pytest.approx(half, rel=0.1)
+
+
+def test_kmeans_of_few_or_equal_rows(spark):
+    df = spark.createDataFrame([("a", 1.0, 2.0), ("b", 1.0, 2.0), ("c", 5.0, 1.0)], "id string, avg_csat double, x double")
+    found = {r.id: r.segment_label for r in modeling.segment_kmeans(df, ["avg_csat", "x"]).collect()}
+    assert found == {"a": "Tier 2", "b": "Tier 2", "c": "Tier 1"}
+    assert modeling.segment_kmeans(df.where("false"), ["avg_csat", "x"]).count() == 0
+
+
 def test_kmeans_features_drop_accounts_with_missing_values(spark):
     conv = spark.createDataFrame([("x1", "a1", "AC", None, None, "phone")],
                                  "conversation_id string, agent_id string, account_id string, "
