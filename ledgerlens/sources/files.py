@@ -27,6 +27,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
+def listed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``path``, ``bytes`` and ``modified_ms`` of the files in ``folder``, empty ones included.
+
+    Spark's own file sources leave empty files out.
+    """
+    place = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    found = place.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(place)
+    rows = [(f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in found if f.isFile()]
+    return spark.createDataFrame(rows, "path string, bytes long, modified_ms long")
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 

@@ -2,6 +2,7 @@
 on small inputs written here; each stream result is compared with its batch
 counterpart after a stop and restart."""
 
+import hashlib
 import os
 import tempfile
 from datetime import date, datetime, timedelta
@@ -235,6 +236,36 @@ def test_over_long_lines_wide_headers_and_corrected_files(spark):
     assert compliance.settlement_file_checks(spark, wide).first()["header_columns"] == 70
 
 
+def test_a_header_with_a_wrong_name_is_not_data(spark):
+    """File contents are made up for the test."""
+    landing = tempfile.mkdtemp(prefix="header-")
+    names = [f.name for f in CARD_TRANSACTION_SCHEMA]
+    with open(os.path.join(landing, "settlement_2024-01-04.csv"), "w") as file:
+        file.write("\n".join([",".join(["transaction id", *names[1:]]), ",".join("1" for _ in names)]) + "\n")
+    found = compliance.settlement_file_checks(spark, landing).first()
+    assert (found.header_columns, found.data_rows, found.fee_total) == (16, 1, 1)
+
+
+def test_manifest_reads_files_of_any_size(spark):
+    landing = tempfile.mkdtemp(prefix="manifest-")
+    now, texts = datetime.now(), {"good 1.csv": b"a\nb\n", "open.csv": b"a\nb", "none.csv": b"", "old.csv": b"x\n"}
+    for name, text in texts.items():
+        with open(os.path.join(landing, name), "wb") as file:
+            file.write(text)
+    os.utime(os.path.join(landing, "old.csv"), (0, now.timestamp() - 25 * 3600))
+    with open(os.path.join(landing, "big.csv"), "wb") as file:
+        file.truncate(2**31 + 5)  # a hole in the file takes no room on the disk
+        file.seek(2**31)
+        file.write(b"\nend\n")
+    expected = spark.createDataFrame([(n,) for n in [*texts, "big.csv", "gone.csv"]], "file_name string")
+    found = {r.file_name: r for r in compliance.landing_file_manifest(spark, landing, expected).collect()}
+    assert {n: (r.status, r.reason, r.line_count) for n, r in found.items()} == {
+        "good 1.csv": ("PASS", None, 2), "open.csv": ("PASS", None, 1), "none.csv": ("FAIL", "EMPTY", 0), "old.csv": ("FAIL", "STALE", 1),
+        "big.csv": ("PASS", None, 2), "gone.csv": ("FAIL", "MISSING", None)}
+    assert all((found[n].bytes, found[n].md5) == (len(t), hashlib.md5(t).hexdigest()) for n, t in texts.items())
+    assert found["big.csv"].bytes == 2**31 + 5
+
+
 def test_monitor_runs_no_check_for_a_date_without_data(spark):
     out = tempfile.mkdtemp(prefix="monitor-")
     txns = card_transactions(spark, data_dir("sf0.001"))
