@@ -36,7 +36,8 @@ def lines_of(docs: DataFrame) -> DataFrame:
 
 
 def fingerprints(lines: DataFrame) -> DataFrame:
-    """Winnowed stretches: ``doc_id``, ``doc``, ``nth`` (first line) and ``key``.
+    """Winnowed stretches: ``doc_id``, ``doc``, ``nth`` (first line), ``key`` and
+    ``back``, the lines back to the last stretch with this key in the same text.
 
     A fingerprint has up to three keys: the stretch itself, and the stretch
     with what follows and with what precedes it. The wider ones lead to an
@@ -63,9 +64,11 @@ def fingerprints(lines: DataFrame) -> DataFrame:
             stretch(-STRETCH_WORDS, short).alias("around"))).alias("stretch"))
     least = F.min("stretch").over(by_words.rangeBetween(0, RUN_WORDS - STRETCH_WORDS))
     chosen = hashed.select("doc_id", "doc", "ahead", least.alias("s")).where(F.col("ahead") >= RUN_WORDS)
-    return (chosen.select("doc_id", "doc", "s").distinct()
-            .select("doc_id", "doc", F.col("s.nth").alias("nth"),
-                    F.explode(F.array("s.key", "s.after", "s.around")).alias("key")))
+    keyed = (chosen.select("doc_id", "doc", "s").distinct()
+             .select("doc_id", "doc", F.col("s.nth").alias("nth"),
+                     F.explode(F.array("s.key", "s.after", "s.around")).alias("key")))
+    before = F.lag("nth").over(Window.partitionBy("doc", "key").orderBy("nth"))
+    return keyed.withColumn("back", F.nullif(F.col("nth") - before, F.lit(0)))
 
 
 def _equal_runs(shift: Column) -> Column:
@@ -90,9 +93,12 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     keyed = staged(fingerprints(lines), "line-fingerprints")
     place = F.struct("doc_id", "doc", "nth")
     first = keyed.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
-    pairs = (keyed.join(first, "key").where(place > F.col("first"))
+    # a stretch that its own text repeats is compared with the one before it, so
+    # lines that recur at equal distances are compared once and not from every place
+    within = keyed.where("back is not null").select("doc", F.col("doc").alias("source"), F.col("back").alias("shift"))
+    pairs = (keyed.where("back is null").join(first, "key").where(place > F.col("first"))
              .select("doc", F.col("first.doc").alias("source"), (F.col("nth") - F.col("first.nth")).alias("shift"))
-             .distinct())
+             .unionByName(within).distinct())
     both = (pairs.join(lines.select("doc", F.col("lines").alias("own")), "doc")
             .join(lines.select(F.col("doc").alias("source"), F.col("lines").alias("other")), "source"))
     runs = both.select("doc", "own", F.explode(_equal_runs(F.col("shift"))).alias("run")).where("run.end > run.first")
