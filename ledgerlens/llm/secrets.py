@@ -38,12 +38,13 @@ Query = list[list[frozenset[bytes]]]
 
 @dataclass(frozen=True)
 class Rule:
-    """Matches of ``pattern`` whose ``group`` has at least ``shortest`` characters."""
+    """Matches of ``pattern`` whose ``group`` has at least ``shortest`` characters; ``span`` is the group to report."""
 
     name: str
     pattern: str
     group: int = 0
     shortest: int = 0
+    span: int = 0
 
 
 # In the order in which spans that start together are listed.
@@ -55,7 +56,9 @@ RULES = (
     Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
     Rule("code_host", r"(?:ghp|gho|ghu|ghs|ghr)_[A-Za-z0-9]{36,}"),
     Rule("chat_bot", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),
+    # what follows a run is looked at once, where the run starts, and not from every eyJ in it
+    Rule("web_token", r"(?<![A-Za-z0-9_-])(?=[A-Za-z0-9_-]++\.eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-])[A-Za-z0-9_-]*?"
+                      r"(eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+)", span=1),
     # starting only where letters start keeps the time linear on long runs of them
     Rule("url_login", r"(?<![a-z])[a-z]+://[A-Za-z0-9._%-]+:[A-Za-z0-9._%!-]+@[A-Za-z0-9.-]+"),
 )
@@ -175,7 +178,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
             spans: list[list[tuple[int, int, int]]] = [[] for _ in texts]
             for n, (rule, pattern, query) in enumerate(zip(rules, compiled, queries, strict=True)):
                 for doc in index.candidates(query):
-                    spans[doc] += [(m.start(), n, m.end()) for m in pattern.finditer(texts[doc])
+                    spans[doc] += [(m.start(rule.span), n, m.end(rule.span)) for m in pattern.finditer(texts[doc])
                                    if len(m[rule.group]) >= rule.shortest]
             rows = [[{"kind": rules[n].name, "start": a, "end": b} for a, n, b in sorted(s)] for s in spans]
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
