@@ -9,6 +9,7 @@ document.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.common import text_batches
 
-# Labelled documents that the model is fitted on, at most.
+# Labelled documents that the model is fitted on, and neighbouring lines of each, at most.
 TRAINING_DOCS = 3000
+TRAINING_LINES = 200
 FOLDS = 5
 STEPS = 300
 # Bytes that count as symbols, and as the end of a sentence.
@@ -147,7 +149,8 @@ def trained(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_DOCS) ->
         labels: ``doc_id`` and ``quality``, 1 for good and 0 for bad; rows
             without a label are left out.
         sample: number of documents at most, taken in the order of a hash of
-            their ids. Without any, every document scores 0.5.
+            their ids. Without any, every document scores 0.5. Of several
+            texts under one id, the first in code-point order counts.
 
     Lines start with the label of their document. Lines of bad documents that
     a first model finds good are then relabelled, and the model is fitted
@@ -161,11 +164,13 @@ def trained(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_DOCS) ->
             for text, quality in zip(batch.column("text").cast(pa.binary()).to_pylist(),
                                      batch.column("quality").to_pylist(), strict=True):
                 features = document_features(text)[0].astype(np.float32)
+                start = zlib.crc32(text or b"") % max(len(features) - TRAINING_LINES + 1, 1)
+                features = features[start:start + TRAINING_LINES]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([features.tobytes()], pa.binary()), pa.array([quality], pa.int32())], ["lines", "quality"])
 
     rows = (text_batches(docs).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .select("text", F.col("quality").cast("int").alias("quality"))
+            .groupBy("doc_id", F.col("quality").cast("int").alias("quality")).agg(F.min("text").alias("text"))
             .mapInArrow(run, "lines binary, quality int").orderBy("quality", "lines").collect())
     if not rows:
         return LineChain()
