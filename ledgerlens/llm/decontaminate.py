@@ -26,8 +26,9 @@ from ledgerlens.llm.common import staged, text_batches
 from ledgerlens.llm.fm_index import FMIndex
 
 PHRASE_WORDS = 10
-# Items whose phrases are sent to the tasks at once; more take another pass.
-BLOCK_ITEMS = 100_000
+# Benchmark words whose phrases are sent to the tasks at once, about half a
+# kilobyte each; more take another pass.
+BLOCK_WORDS = 400_000
 # Text that goes into one index, about; a document is never divided.
 SHARD_BYTES = 8_000_000
 NO_SPANS = "cast(array() as array<struct<first: bigint, end: bigint>>)"
@@ -49,11 +50,11 @@ class Phrases:
     has none.
     """
 
-    def __init__(self, items: list[tuple[str | None, bytes | None]], size: int):
+    def __init__(self, items: list[tuple[str | None, list[bytes]]], size: int):
         self.words: dict[bytes, int] = {}
         owners: dict[tuple[int, ...], set[str]] = {}
-        for item, text in items:
-            numbers = [self.words.setdefault(w, len(self.words) + 1) for w in words_of(text)]
+        for item, words in items:
+            numbers = [self.words.setdefault(w, len(self.words) + 1) for w in words]
             for start in range(max(len(numbers) - size, 0) + 1 if numbers else 0):
                 owners.setdefault(tuple(numbers[start:start + size]), set()).update({item} - {None})
         self.owners = list(owners.values())
@@ -119,12 +120,21 @@ def without_spans(text: bytes, spans: list[tuple[int, int]]) -> bytes:
 
 
 def phrase_blocks(items: DataFrame, size: int) -> Iterator[Phrases]:
-    """The phrases of the benchmark, in blocks of a bounded number of items."""
-    blocks = 1 + items.count() // BLOCK_ITEMS
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        rows = part.select(F.col("item_id").cast("string"), F.encode("text", "UTF-8")).toLocalIterator()
-        yield Phrases([(i, bytes(t) if t is not None else None) for i, t in rows], size)
+    """The phrases of the benchmark, in blocks of a bounded number of words.
+
+    A longer item is divided; its parts overlap, so that no phrase is lost.
+    """
+    block, held = [], 0
+    for item, text in items.select(F.col("item_id").cast("string"), F.encode("text", "UTF-8")).toLocalIterator():
+        words, step = words_of(text), max(BLOCK_WORDS - size + 1, 1)
+        for start in range(0, max(len(words) - size + 1, 1), step):
+            part = words[start:start + step + size - 1]
+            if block and held + len(part) > BLOCK_WORDS:
+                yield Phrases(block, size)
+                block, held = [], 0
+            block.append((item, part))
+            held += len(part)
+    yield Phrases(block, size)
 
 
 def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
