@@ -106,7 +106,8 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def unigram_token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Words and unigram tokens of every document."""
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return unigram_counts.token_counts(read_table(spark, folder, "documents"), unigram_counts.zipf_scores(file))
+    docs = read_table(spark, folder, "documents")
+    return unigram_counts.token_counts(docs, unigram_counts.learned_scores(docs, file))
 
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:

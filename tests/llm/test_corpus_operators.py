@@ -149,7 +149,7 @@ def test_unrelated_texts_with_no_id_or_one_id_stay_apart(spark, doc_id):
 
 
 def test_unigram_counts_equal_the_tokenizer_library(docs, empty):
-    scores = unigram_counts.zipf_scores(os.path.join(TOKENIZERS, "piece_bpe_32k.model"))
+    scores = unigram_counts.learned_scores(docs, os.path.join(TOKENIZERS, "piece_bpe_32k.model"))
     least = min(scores.values())
     pieces = [("<unk>", least)] + [(f"<0x{b:02X}>", least) for b in range(256)] + list(scores.items())
     library = Tokenizer(models.Unigram(pieces, unk_id=0, byte_fallback=True))
@@ -192,13 +192,43 @@ def test_secrets_are_found_where_full_search_finds_them(spark, empty):
              "x" * 300_000 + " db://me:pw@host"]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     for n, row in by_id(secrets.find_secrets(frame)).items():
-        expected = sorted((m.start(), k, m.end()) for k, rule in enumerate(secrets.RULES)
+        expected = sorted((m.start(rule.span), k, m.end(rule.span)) for k, rule in enumerate(secrets.RULES)
                           for m in re.finditer(rule.pattern, texts[n] or "", re.ASCII) if len(m[rule.group]) >= rule.shortest)
         assert [(s["start"], s["kind"], s["end"]) for s in row["spans"]] == [(a, secrets.RULES[k].name, b) for a, k, b in expected]
     assert secrets.trigram_query("[0-9a-f]{24,}") == [] and secrets.trigram_query("AKIA[A-Z]+") == [[{b"aki", b"kia"}]]
     assert secrets.find_secrets(empty).count() == 0
 
 
+def test_web_tokens_inside_longer_runs_are_found_in_linear_time(spark):
+    # tokens made up for the test
+    head, body = "eyJ" + "a" * 12, "eyJ" + "b" * 12
+    texts = [f"x {head}.{body}.sig y", f"auth-{head}.{body}.s", f"{head}.{body}.", f"{head}.eyJshort.s", f"eyJa.{head}.{body}.s",
+             "eyJ" * 200_000, "eyJ" * 200_000 + ".eyJ", "eyJ" * 50_000 + f".{body}.s"]
+    found = by_id(secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")))
+    assert {n: [(s["start"], s["end"]) for s in row["spans"] if s["kind"] == "web_token"] for n, row in found.items()} == {
+        0: [(2, 37)], 1: [(5, 38)], 2: [], 3: [], 4: [(5, 38)], 5: [], 6: [], 7: [(0, 150_018)]}
+
+
+def test_copies_of_one_row_are_spread_and_other_copies_stay_together(spark):
+    rows = [(n, " ".join(invented_words(40, n))) for n in range(3000)] + [(7, "the same row " * 20)] * 1500
+    rows += [(10_000 + n, f"group {n % 5} " * 15) for n in range(500)]
+    table = sharding.shard_table(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), 8).toPandas()
+    total = table.groupby("shard")["size"].sum()
+    assert len(total) == 8 and total.max() < 1.02 * total.min()
+    assert (table[table["doc_id"] >= 10_000].groupby("text_crc32")["shard"].nunique() == 1).all()
+    assert all(sorted(slots) == list(range(len(slots))) for _, slots in table.groupby("shard")["slot"])
+
+
+def test_lines_that_recur_in_one_text_are_compared_once(spark):
+    block = [" ".join(invented_words(9, n)) for n in range(3)]
+    texts = ["\n".join([block[0]] * 12_000), "\n".join(block * 4000), "\n".join(["start", *block * 3, "end"])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pairs = line_runs.fingerprints(line_runs.lines_of(docs)).where("back is not null").select("doc", "back").distinct().count()
+    assert pairs == len(texts)
+    kept = by_id(line_runs.without_repeated_runs(docs))
+    assert kept[0]["text"] == block[0] and kept[1]["text"].count("\n") < 6 and kept[2]["text"] == "start\nend"
+
+
 def test_fm_index_finds_every_occurrence():
     rng = np.random.default_rng(1)
     text = np.append(rng.integers(0, 4, 3000), 0)
@@ -218,7 +248,7 @@ def test_benchmark_passages_are_found_and_cut(docs, items, empty, monkeypatch):
     clean = by_id(decontaminate.decontaminated(docs, items))
     assert clean[8]["text"] == "start of a\n\nend" and clean[3]["text"] == "" and clean[8]["n_chars"] == 15
     assert all(clean[n]["text"] == t for n, t in enumerate(TEXTS) if n not in (3, 8, 9))
-    monkeypatch.setattr(decontaminate, "BLOCK_ITEMS", 2)
+    monkeypatch.setattr(decontaminate, "BLOCK_WORDS", 25)
     assert by_id(decontaminate.contamination(docs, items)) == found
     assert decontaminate.contamination(docs, items.where("false")).where("size(spans) > 0").count() == 0
     assert decontaminate.contamination(empty, items).count() == 0
@@ -234,7 +264,7 @@ def test_cutting_does_not_depend_on_the_blocks(spark, monkeypatch):
     texts = [" ".join(["before", *a[:5], *b, *a[5:], "after"]) for a in phrases for b in phrases if a != b]
     texts += [" ".join(["before", *words, "after"]), "before  after", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    monkeypatch.setattr(decontaminate, "BLOCK_ITEMS", 4)
+    monkeypatch.setattr(decontaminate, "BLOCK_WORDS", 40)
     found = by_id(decontaminate.decontaminated(docs, items))
     assert len(found) == len(texts) and found[len(texts) - 1]["text"] is None
     assert {" ".join(row["text"].split()) for n, row in found.items() if n < len(texts) - 1} == {"before after"}
