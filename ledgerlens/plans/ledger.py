@@ -74,6 +74,26 @@ def acquirer_outstanding_balance(txns: DataFrame, lines: DataFrame) -> DataFrame
     return days.withColumn("outstanding_usd", open_.cast("decimal(22,2)"))
 
 
+def member_net_positions(txns: DataFrame) -> DataFrame:
+    """What each issuer and acquirer receives or owes on a settlement date.
+
+    The issuer pays the amount to the acquirer, which pays the interchange
+    back, so the positions of a date add up to zero. Re-delivered rows count
+    once. Totals per pair of members are taken first and serve both sides.
+    """
+    pairs = (txns.where("settlement_date is not null").dropDuplicates(["transaction_id"])
+             .groupBy("settlement_date", "issuer_id", "acquirer_id").agg(
+                 F.count("*").alias("n"), F.coalesce(F.sum("amount_usd"), F.lit(0)).alias("amount"),
+                 F.coalesce(F.sum("interchange_amount_usd"), F.lit(0)).alias("interchange")))
+    members = F.explode(F.array(*(F.struct(F.lit(kind).alias("member_type"), F.col(f"{kind}_id").alias("member_id"))
+                                  for kind in ("issuer", "acquirer"))))
+    totals = pairs.select("*", members.alias("m")).groupBy("settlement_date", "m.member_type", "m.member_id").agg(
+        F.sum("n").alias("transaction_count"), F.sum("amount").cast("decimal(22,2)").alias("amount_usd"),
+        F.sum("interchange").cast("decimal(20,4)").alias("interchange_usd"))
+    received = F.col("amount_usd") - F.col("interchange_usd")
+    return totals.withColumn("net_usd", F.when(F.col("member_type") == "acquirer", received).otherwise(-received).cast("decimal(25,4)"))
+
+
 def issuer_daily_anomalies(txns: DataFrame, days: int = 30, least: int = 7, limit: float = 3.0) -> DataFrame:
     """Days on which an issuer's fees or volume leave their recent norm.
 
@@ -124,6 +144,10 @@ def run_settlement_reconciliation(spark, folder):
     return settlement_reconciliation(card_transactions(spark, folder), read_table(spark, folder, "settlement_lines"))
 
 
+def run_member_net_positions(spark, folder):
+    return member_net_positions(card_transactions(spark, folder))
+
+
 def run_ledger_pages(spark, folder):
     txns = card_transactions(spark, folder)
     return ledger_pages(txns.withColumn("copy", F.xxhash64("_metadata.file_path", "_metadata.row_index")))
@@ -189,3 +213,13 @@ FROM card_transactions
 """
 
 TRANSACTION_JSON_EXPORT_SQL = "SELECT * FROM card_transactions"
+
+MEMBER_NET_POSITIONS_SQL = """
+WITH once AS (SELECT DISTINCT ON (transaction_id) * FROM card_transactions WHERE settlement_date IS NOT NULL),
+flows AS (SELECT settlement_date, 'issuer' AS member_type, issuer_id AS member_id, amount_usd, interchange_amount_usd, -1 AS way FROM once
+          UNION ALL SELECT settlement_date, 'acquirer', acquirer_id, amount_usd, interchange_amount_usd, 1 FROM once)
+SELECT settlement_date, member_type, member_id, count(*) AS transaction_count, coalesce(sum(amount_usd), 0) AS amount_usd,
+       coalesce(sum(interchange_amount_usd), 0) AS interchange_usd,
+       sum(way * (coalesce(amount_usd, 0) - coalesce(interchange_amount_usd, 0))) AS net_usd
+FROM flows GROUP BY ALL
+"""

@@ -61,3 +61,15 @@ def test_a_transaction_without_an_acquirer_does_not_get_the_statements(spark):
                                   "line_id string, acquirer_id string, transaction_id string, settled_amount_usd decimal(12,2)")
     found = {r.transaction_id: (r.acquirer_id, r.status) for r in ledger.settlement_reconciliation(txns, lines).collect()}
     assert found == {"own": (None, "matched"), "other": ("A", "unknown")}
+
+
+def test_the_positions_of_a_settlement_date_add_up_to_zero(spark):
+    day = date(2024, 6, 3)
+    rows = [("t1", "X", "A", Decimal(100), Decimal("1.5"), day), ("t1", "X", "A", Decimal(100), Decimal("1.5"), day),
+            ("t2", "X", "X", None, Decimal("0.25"), day), ("t3", "Y", "A", Decimal(-10), Decimal(0), day), ("t4", "Y", "A", Decimal(9), Decimal(1), None)]
+    found = ledger.member_net_positions(spark.createDataFrame(
+        rows, "transaction_id string, issuer_id string, acquirer_id string, amount_usd decimal(12,2), "
+              "interchange_amount_usd decimal(10,4), settlement_date date")).collect()
+    assert {(r.member_type, r.member_id): (r.transaction_count, float(r.net_usd)) for r in found} == {
+        ("issuer", "X"): (2, -98.25), ("issuer", "Y"): (1, 10), ("acquirer", "A"): (2, 88.5), ("acquirer", "X"): (1, -0.25)}
+    assert sum(r.net_usd for r in found) == 0
