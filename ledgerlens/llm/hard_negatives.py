@@ -248,9 +248,12 @@ class Index:
         flat = F.flatten(F.transform("windows", lambda w: F.array(w["low"], w["high"])))
         visits = anchors.withColumn("windows", flat).mapInArrow(
             packed, "leaf long, a_rows binary, a_labels binary, a_points binary, windows binary")
+        # Spark cannot know how many leaves an anchor visits, so the joins are
+        # chosen here: only the list of blocks goes through Spark's driver
         places = self.blocks.select("leaf", "part")
+        places = F.broadcast(places.where("part = 0") if at_home else places)
         # every block is one row of this join's right side, so no key gathers many
-        pairs = visits.join(places.where("part = 0") if at_home else places, "leaf").join(self.blocks, ["leaf", "part"])
+        pairs = visits.join(places, "leaf").join(self.blocks.hint("merge"), ["leaf", "part"])
         best = pairs.mapInArrow(compare, "row long, window int, vec_id long, score double")
         order = Window.partitionBy("row", "window").orderBy(F.desc("score"), "vec_id")
         return best.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= most)

@@ -60,3 +60,13 @@ def test_far_leaves_are_left_out():
     for n in range(50):
         assert {int(leaf) for leaf in leaves[scores[n] >= low[n]]} <= {leaf for leaf, rows in visited.items() if n in rows}
     assert sum(len(rows) for rows in visited.values()) < 0.5 * 50 * tree.leaves
+
+
+def test_only_the_list_of_blocks_goes_through_the_driver(spark):
+    vectors = spark.range(300).selectExpr("id AS vec_id", "array(float(id), 1f) AS embedding", "int(id % 3) AS label")
+    index = hard_negatives.Index(hard_negatives.staged(hard_negatives.usable(vectors, F.col("vec_id") % 10 == 0), "vectors"))
+    whole = F.expr("array(named_struct('low', double('-Infinity'), 'high', double('Infinity')))")
+    anchors = index.placed.where("is_anchor").withColumn("windows", whole)
+    plan = index._compared(anchors, True, 5, False)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert len(joins) == 2 and "SortMergeJoin" in joins[0] and "BroadcastHashJoin" in joins[1] and "BuildRight" in joins[1]
