@@ -87,12 +87,16 @@ def near_pairs(words: DataFrame) -> DataFrame:
     the other differs by one edit too, so it is cut in two again in the same
     way. Short words have few different halves, and would otherwise meet too
     many others.
+
+    Every word takes part with several chunks and grams, which Spark's size
+    estimates do not count. So this join and those below are merge joins: none
+    of them sends a table of words through Spark's driver.
     """
     size = F.length("word")
     chunks = words.select(F.col("word").alias("a"), F.explode(F.array(*(_around(size, part, 0) for part in range(4)))).alias("key"))
     grams = words.select(F.col("word").alias("b"), F.explode(F.array(
         *(_around(size - more, part, more) for more in (0, 1) for part in range(4)))).alias("key"))
-    met = chunks.select("a", "key.*").join(grams.select("b", "key.*"), ["length", "part", "chunks"])
+    met = chunks.select("a", "key.*").join(grams.select("b", "key.*").hint("merge"), ["length", "part", "chunks"])
     return (met.where((F.length("b") > F.col("length")) | (F.col("a") < F.col("b")))
             .where(F.levenshtein("a", "b", 1) == 1).select("a", "b").distinct())
 
@@ -113,14 +117,15 @@ def spelling_forms(words: DataFrame, ratio: float = RATIO) -> DataFrame:
     words = staged(words.select("word", "n"), "words")
     pairs = near_pairs(words.select("word"))
     both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    best = (both.join(words.select(F.col("word").alias("b"), F.col("n").alias("near_n")), "b")
+    best = (both.join(words.select(F.col("word").alias("b"), F.col("n").alias("near_n")).hint("merge"), "b")
             .groupBy(F.col("a").alias("word"))
             .agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "b")).alias("top")))
     usual = -F.col("top.less") >= ratio * F.col("n")
-    found = staged(words.join(best, "word", "left").select(
+    found = staged(words.join(best.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(usual, F.col("top.b")).alias("form"), F.when(usual, -F.col("top.less")).alias("form_n")), "forms")
-    return (found.join(last_forms(found.where("form is not null").select("word", F.col("form").alias("root"))), "word", "left")
+    roots = last_forms(found.where("form is not null").select("word", F.col("form").alias("root")))
+    return (found.join(roots.hint("merge"), "word", "left")
             .withColumn("root", F.coalesce("root", "word")))
 
 
@@ -131,7 +136,7 @@ def last_forms(steps: DataFrame) -> DataFrame:
     """
     while True:
         onward = steps.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        steps = staged(steps.join(onward, "root", "left").select(
+        steps = staged(steps.join(onward.hint("merge"), "root", "left").select(
             "word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")), "roots")
         if not steps.where("moved").limit(1).count():
             return steps.select("word", "root")

@@ -44,3 +44,10 @@ def test_words_are_runs_of_latin_letters(spark, monkeypatch):
     found = {r["word"]: r["n"] for r in spelling.word_counts(docs).collect()}
     # only A-Z are folded, so the words with É and é stay apart, and both are too rare
     assert found == {"hello": 4, "largest": 40_000}
+
+
+def test_words_do_not_go_through_the_driver(spark):
+    # Spark knows the size of this table, and it is small enough to be sent to all tasks
+    words = spark.range(1000).selectExpr("concat('word', id) AS word")
+    plan = spelling.near_pairs(words)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
