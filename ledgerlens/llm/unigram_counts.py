@@ -26,44 +26,55 @@ WORD_START = "▁"
 UNKNOWN_PENALTY = 10.0
 # Longer words are scored one by one.
 TRIE_LENGTH = 64
-# Texts that the probabilities are learned from, about.
-SAMPLE_DOCS = 2000
+# Different words that a task counts before it hands them on.
+WORDS_HELD = 500_000
 TRIE_WORDS = 20_000
 CACHED_WORDS = 1_500_000
 DOCS_AT_ONCE = 2000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def learned_scores(docs: DataFrame, model_file: str, sample: int = SAMPLE_DOCS) -> dict[str, float]:
+def learned_scores(docs: DataFrame, model_file: str) -> dict[str, float]:
     """Log-probabilities of the pieces of a SentencePiece vocabulary.
 
     Args:
-        docs: the texts to learn from; only ``text`` is read.
+        docs: the texts to learn from, all of them; only ``text`` is read.
         model_file: the vocabulary. Control, unknown and byte pieces are left out.
-        sample: about this many texts are split by the model, chosen by a hash
-            of the text. How often each piece occurs in them, and once more,
-            gives its probability.
 
-    Tasks count the pieces; only one number a piece reaches Spark's driver.
+    The model splits every word of the texts. How often each piece occurs in
+    them, and once more, gives its probability. Equal words are counted first
+    and split once. Only one number a piece reaches Spark's driver.
     """
     with open(model_file, "rb") as file:
         proto = file.read()
     model = SentencePieceProcessor(model_proto=proto)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def handed_on(counts: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
+        for batch in batches:
+            for text in batch.column("text").to_pylist():
+                counts.update(text.split())
+                if len(counts) > WORDS_HELD:
+                    yield handed_on(counts)
+                    counts.clear()
+        yield handed_on(counts)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter = SentencePieceProcessor(model_proto=proto)
         counts = np.zeros(splitter.get_piece_size(), np.int64)
         for batch in batches:
-            for text in batch.column("text").to_pylist():
-                for word, n in Counter(text.split()).items():
-                    np.add.at(counts, splitter.encode(word), n)
+            for word, n in zip(batch.column("word").to_pylist(), batch.column("n").to_pylist(), strict=True):
+                for piece in splitter.encode(word):
+                    counts[piece] += n
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["piece", "n"])
 
-    texts = docs.where("text is not null").select("text")
-    share = sample / max(texts.count(), 1)
-    some = text_batches(texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003))
-    found = dict(some.mapInArrow(run, "piece long, n long").groupBy("piece").agg(F.sum("n")).collect())
+    words = (text_batches(docs.where("text is not null").select("text")).mapInArrow(tally, "word string, n long")
+             .groupBy("word").agg(F.sum("n").alias("n")))
+    found = dict(words.mapInArrow(split, "piece long, n long").groupBy("piece").agg(F.sum("n")).collect())
     usual = [n for n in range(model.get_piece_size())
              if not (model.is_control(n) or model.is_unknown(n) or model.is_byte(n) or model.is_unused(n))]
     total = sum(found.get(n, 0) + 1 for n in usual)

@@ -159,6 +159,13 @@ def test_unigram_counts_equal_the_tokenizer_library(docs, empty):
     assert unigram_counts.token_counts(empty, scores).count() == 0
 
 
+def test_piece_probabilities_come_from_all_texts(spark):
+    texts = spark.range(5000).selectExpr("concat('the ', id) AS text")
+    scores = unigram_counts.learned_scores(texts, os.path.join(TOKENIZERS, "piece_bpe_32k.model"))
+    # against a piece that does not occur; every piece counts once more than it occurs
+    assert np.exp(scores["▁the"] - min(scores.values())) == pytest.approx(5001)
+
+
 def test_mix_meets_its_targets(spark, docs, empty):
     rows = [(n, "w " * (n % 40), None if n % 7 == 0 else "big" if n % 2 else f"s{n % 3}") for n in range(4000)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
