@@ -42,8 +42,10 @@ def propensity_scores(features: DataFrame, cols=BASELINE_FEATURES, label: str =
     The objective is 1/2 |w|^2 + sum of log-losses with an unpenalised
     intercept; MLlib minimises mean log-loss + regParam/2 |w|^2, so
     regParam = 1/n gives the same optimum.
+
+    The features are stored first: scaling, fitting and scoring all read them.
     """
-    rows = features.dropna(subset=list(cols))
+    rows = stored(features.dropna(subset=list(cols)).select(key, label, *cols), "features")
     z = standardise(rows, list(cols))
     data = VectorAssembler(inputCols=[f"z_{c}" for c in cols], outputCol="features").transform(z)
     data = data.withColumn("label", F.col(label).cast("double"))
@@ -56,6 +58,7 @@ def propensity_scores(features: DataFrame, cols=BASELINE_FEATURES, label: str =
 
 def propensity_match(scores: DataFrame) -> DataFrame:
     """Each treated agent's nearest-propensity control, with replacement."""
+    scores = stored(scores, "scores")  # the search reads them several times
     t = scores.where(F.col("is_treatment"))
     c = scores.where(~F.col("is_treatment"))
     m = nearest_match(t, c, "agent_id", "propensity")

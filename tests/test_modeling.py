@@ -138,3 +138,18 @@ def test_kmeans_features_drop_accounts_with_missing_values(spark):
 def test_balanced_sample_returns_everything_when_n_is_large(spark):
     df = spark.range(25).select(F.col("id").cast("string").alias("id"), (F.col("id") % 3).cast("string").alias("g"))
     assert modeling.balanced_sample(df, "g", "id", 1000).count() == 25
+
+
+def test_propensities_compute_the_features_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for pdf in batches:
+            read.add(len(pdf))
+            yield pdf
+
+    rows = [(f"A{n}", n % 3 == 0, 1.0 * n, n % 7 / 7, n % 5, 0.5 * (n % 11)) for n in range(90)]
+    kind = "agent_id string, is_treatment boolean, pre_aht double, pre_csat double, tenure_months int, weekly_volume double"
+    features = spark.createDataFrame(rows, kind).mapInPandas(counted, kind)
+    assert modeling.propensity_match(modeling.propensity_scores(features)).count() == 30
+    assert read.value == len(rows)
