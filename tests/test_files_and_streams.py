@@ -206,6 +206,7 @@ def test_json_lines_keep_every_value_and_replace_the_last_export(spark):
         assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+    assert all(name.endswith(".json.gz") for name in os.listdir(path) if name.startswith("part-"))
     lines = [r.value for r in spark.read.text(path).collect()]
     assert len(lines) == len(rows) and all(line.startswith("{") and line.count('":') == 7 for line in lines)
 
