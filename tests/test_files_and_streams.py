@@ -293,3 +293,11 @@ def test_monitor_runs_no_check_for_a_date_without_data(spark):
     compliance.monitor_run(spark, txns.where(F.col("settlement_date") != before), before, out)
     assert tables()[0] == again and tables()[1][before] == (False, "NO_DATA", 0)
     assert compliance.monitor_run(spark, txns, [], out).count() == 0
+
+
+def test_rows_that_lie_together_are_written_where_they_are(spark):
+    path = os.path.join(scratch(), "table")
+    df = spark.range(0, 100, 1, 4).selectExpr("id", "id DIV 50 AS k")
+    files.write_partitioned(df, path, "k", gathered=True)
+    parts = [[n for n in os.listdir(os.path.join(path, f"k={k}")) if n.startswith("part-")] for k in (0, 1)]
+    assert list(map(len, parts)) == [2, 2] and spark.read.parquet(path).count() == 100
