@@ -3,8 +3,8 @@
 Transcripts are assembled per conversation (a group is one conversation's
 turns), cleaned with native regular expressions, and analysed as corpus
 jobs: n-gram counts are exploded and aggregated, intent and sentiment are
-per-row expressions. TF-IDF is computed with joins and aggregates over
-(document, term) rows; the classifier is an MLlib pipeline.
+per-row expressions. TF-IDF is computed in blocks of documents, which exchange
+only term frequencies; the classifier is an MLlib pipeline.
 """
 
 from __future__ import annotations
@@ -13,11 +13,12 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, Normalizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import text as tx
 from ledgerlens.functions.exprs import rnd
+from ledgerlens.operators.term_weights import term_weights
 from ledgerlens.sources.tables import attach_row, read_table
 
 
@@ -74,13 +75,15 @@ def english_stop_words() -> list[str]:
     return StopWordsRemover.loadDefaultStopWords("english")
 
 
-def document_terms(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(document, term) rows: lower-cased word tokens of two or more
-    characters, stop words removed, then unigrams and adjacent bigrams."""
+def document_words(text: Column) -> Column:
+    """Lower-cased word tokens of two or more characters, stop words removed."""
     stop = english_stop_words()
-    toks = F.filter(F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(TOKEN_PATTERN), 0),
-                    lambda t: ~t.isin(*stop))
-    rows = docs.select(id_col, toks.alias("__tok"))
+    return F.filter(F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0), lambda t: ~t.isin(*stop))
+
+
+def document_terms(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(document, term) rows: the words of each text, then its adjacent bigrams."""
+    rows = docs.select(id_col, document_words(F.col(text_col)).alias("__tok"))
     return rows.select(id_col, F.explode(F.concat("__tok", tx.bigrams(F.col("__tok")))).alias("term"))
 
 
@@ -91,19 +94,20 @@ def document_tfidf(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     idf = ln((1 + N) / (1 + df)) + 1 (smoothed); tf is the raw count. With
     ``max_features``, only the most frequent terms across the corpus are kept.
 
-    The texts are dealt out by document before they are cut into terms, so a
-    document's terms are counted where they arise. Most terms occur in a
-    single document and need no partner in the join with the frequencies.
+    Without it, every term counts and nothing but the texts and short keys of
+    their terms is moved. With it, the few terms that are kept are joined with
+    the documents' counts.
     """
+    if max_features is None:
+        words = docs.select(id_col, F.array_join(document_words(F.col(text_col)), " ").alias("__words"))
+        n_docs, chars = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.length(text_col)), F.lit(0))).first()
+        return term_weights(words, id_col, "__words", n_docs, chars)
     terms = document_terms(docs.select(id_col, text_col).repartition(id_col), id_col, text_col)
     tf = terms.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
     frequencies = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("__cf"))
-    if max_features is None:
-        known = tf.join(frequencies.where("df > 1").select("term", "df"), "term", "left")
-    else:
-        known = tf.join(frequencies.orderBy(F.desc("__cf"), "term").limit(max_features), "term")
+    known = tf.join(frequencies.orderBy(F.desc("__cf"), "term").limit(max_features), "term")
     n_docs = docs.agg(F.count(F.lit(1)).alias("__n"))
-    idf = F.log((1 + F.col("__n")) / (1 + F.coalesce("df", F.lit(1)))) + 1
+    idf = F.log((1 + F.col("__n")) / (1 + F.col("df"))) + 1
     w = attach_row(known, n_docs).withColumn("idf", idf).withColumn("__w", F.col("tf") * F.col("idf"))
     norm = w.groupBy(id_col).agg(F.sqrt(F.sum(F.col("__w") * F.col("__w"))).alias("__norm"))
     return w.join(norm, id_col).select(id_col, "term", "tf", "idf",

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import text as tx
+from ledgerlens.operators import term_weights
 from ledgerlens.plans import text
 
 
@@ -85,6 +86,19 @@ def test_tfidf_matches_brute_force(spark):
     assert len(got) == sum(len(set(ts)) for ts in terms)
 
 
+def test_tfidf_moves_no_document_term_rows(spark, monkeypatch):
+    """Documents in many blocks get the weights that the terms' joins give, with equal and missing ids."""
+    monkeypatch.setattr(term_weights, "BLOCK_CHARS", 40)
+    rows = [(i % 25, f"Spark job{i % 7} shuffles rows{i % 3}, rows and Données {i}") for i in range(60)]
+    df = spark.createDataFrame([*rows, (None, "spark rows"), (90, None), (91, "the of")], "doc_id bigint, text string")
+    blocks, joined = text.document_tfidf(df), text.document_tfidf(df, max_features=10_000)
+    assert blocks.dtypes == joined.dtypes
+    got, want = ({(r.doc_id, r.term): (r.tf, r.idf, r.weight) for r in found.collect()} for found in (blocks, joined))
+    assert got.keys() == want.keys()
+    assert all(got[k] == pytest.approx(want[k]) for k in want)
+    assert "hashpartitioning(term" not in blocks._jdf.queryExecution().toString()
+
+
 def test_quality_classifier_beats_chance_on_held_out_labels(spark):
     good = ["clear helpful guide explains the steps well", "detailed accurate reference with examples",
             "well written tutorial explains concepts clearly"]
