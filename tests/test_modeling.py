@@ -3,13 +3,14 @@ here, checked against brute force and exact optima."""
 
 import math
 import random
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.matching import nearest_match
-from ledgerlens.plans import modeling
+from ledgerlens.plans import contact, modeling
 
 
 @pytest.mark.parametrize("n,sizes,expected", [
@@ -153,3 +154,15 @@ def test_propensities_compute_the_features_once(spark):
     features = spark.createDataFrame(rows, kind).mapInPandas(counted, kind)
     assert modeling.propensity_match(modeling.propensity_scores(features)).count() == 30
     assert read.value == len(rows)
+
+
+def test_outcomes_of_conversations_are_never_broadcast(spark):
+    start = datetime(2024, 1, 1, 9)
+    conv = spark.createDataFrame([(f"C{n}", "A1", start, start + timedelta(seconds=100 * n)) for n in (1, 2)],
+                                 "conversation_id string, agent_id string, started_at timestamp_ntz, ended_at timestamp_ntz")
+    agents = spark.createDataFrame([("A1", "X", start.date(), True)], "agent_id string, account_id string, hire_date date, is_assist_enabled boolean")
+    accounts = spark.createDataFrame([("X", start.date() + timedelta(days=40))], "account_id string, pilot_start_date date")
+    outcomes = spark.createDataFrame([("C1", 4)], "conversation_id string, csat_score int")
+    found = contact.agent_baseline_features(conv, agents, outcomes, accounts)
+    assert [(r.pre_aht, r.pre_csat, r.weekly_volume) for r in found.collect()] == [(150.0, 4.0, 2.0)]
+    assert "SortMergeJoin" in found._jdf.queryExecution().executedPlan().toString()
