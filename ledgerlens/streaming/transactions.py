@@ -41,14 +41,19 @@ def read_transaction_stream(spark: SparkSession, path: str, fmt: str = "parquet"
     return reader.load(path)
 
 
-def ingest(stream: DataFrame, sink: str, checkpoint: str):
+def _trigger(follow: bool) -> dict:
+    return {"processingTime": "0 seconds"} if follow else {"availableNow": True}
+
+
+def ingest(stream: DataFrame, sink: str, checkpoint: str, follow: bool = False):
     """Append every arriving row to a Parquet sink, exactly once per row.
 
     Runs until the files present at start are consumed (``availableNow``);
-    call again after new files land, with the same checkpoint.
+    call again after new files land, with the same checkpoint. With ``follow``,
+    it runs until it is stopped and takes new files as they land.
     """
     return (stream.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(sink))
+            .option("checkpointLocation", checkpoint).trigger(**_trigger(follow)).start(sink))
 
 
 # --------------------------------------------------------------------------
@@ -68,11 +73,11 @@ def downgrade_window_counts(stream: DataFrame, lateness: str = "14 days") -> Dat
         F.count(F.when(F.col("qualification_status") == "downgraded", True)).alias("downgraded_count"))
 
 
-def write_window_updates(counts: DataFrame, path: str, checkpoint: str):
+def write_window_updates(counts: DataFrame, path: str, checkpoint: str, follow: bool = False):
     """Write each micro-batch's updated windows under its batch id.
 
     Rewriting a replayed batch id overwrites the same folder, so restarts
-    never duplicate a version.
+    never duplicate a version. ``follow`` is that of ``ingest``.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         def clock(edge: str):
@@ -83,7 +88,7 @@ def write_window_updates(counts: DataFrame, path: str, checkpoint: str):
          .write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}"))
 
     return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(sink).trigger(availableNow=True).start())
+            .foreachBatch(sink).trigger(**_trigger(follow)).start())
 
 
 def latest_windows(spark: SparkSession, path: str, threshold: float = 0.30) -> DataFrame:
@@ -152,9 +157,12 @@ def duplicate_alerts(stream: DataFrame, seconds: int = 300, lateness: str = "14
                         "found.prev_us", ((F.col("found.row.ts_us") - F.col("found.prev_us")) / 1e6).alias("seconds_apart"))
 
 
-def write_duplicate_alerts(alerts: DataFrame, sink: str, checkpoint: str):
+def write_duplicate_alerts(alerts: DataFrame, sink: str, checkpoint: str, follow: bool = False):
+    """Append the alerts to a Parquet sink, each once. With ``follow``, the job keeps
+    running and its state stays in memory; every start reads it from the checkpoint.
+    """
     return (alerts.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(sink))
+            .option("checkpointLocation", checkpoint).trigger(**_trigger(follow)).start(sink))
 
 
 def read_duplicate_alerts(spark: SparkSession, sink: str) -> DataFrame:

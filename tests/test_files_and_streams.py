@@ -162,6 +162,22 @@ def test_stream_duplicates_equal_batch_after_restart(spark):
     assert want and got == want
 
 
+def test_a_followed_feed_takes_files_that_land_later(spark):
+    df = _feed(spark, 4)
+    root = scratch()
+    src = os.path.join(root, "src")
+    os.makedirs(src)
+    q = st.ingest(st.read_transaction_stream(spark, src, recursive=True), os.path.join(root, "sink"), os.path.join(root, "ck"), follow=True)
+    try:
+        for day in _days(df):
+            _deliver(df, src, [day])
+            q.processAllAvailable()
+        assert q.isActive
+    finally:
+        q.stop()
+    assert sorted(spark.read.schema(CARD_TRANSACTION_SCHEMA).parquet(os.path.join(root, "sink")).collect()) == sorted(df.collect())
+
+
 def test_a_busy_card_spreads_over_many_states_in_any_session_zone(spark):
     start = datetime(2024, 3, 10, 0, 0, 10)  # the clocks change on this day in New York
     gaps = [200, 299, 300, 301, 1, 0]
